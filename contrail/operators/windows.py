@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CARRIED = "_carried"
+CARRY_RANK = "_carry_rank"
 
 
 def _sort(col: str, ascending: bool, nulls_last: bool) -> Column:
@@ -43,8 +44,9 @@ def carry_previous_rows(df: DataFrame, keys: Sequence[str], bucket: str,
     Rows of a key are ordered by ``bucket`` ascending, then by ``order``.
     ``bucket`` must not be null.  Carried rows take the bucket they are
     carried into and are flagged by a true ``_carried`` column; original rows
-    have it false.  Ordering by (``_carried`` descending, ``order``) within a
-    (key, bucket) puts the carried rows first, in their original order.
+    have it false.  ``_carry_rank`` numbers carried rows from the most recent
+    (1); ``carried_order`` sorts a (key, bucket) with the carried rows first,
+    in their original order.
     """
     keys = list(keys)
     within = Window.partitionBy(*keys, bucket).orderBy(*order_columns(order, reverse=True))
@@ -59,9 +61,14 @@ def carry_previous_rows(df: DataFrame, keys: Sequence[str], bucket: str,
     carried = shifted.join(targets, [*keys, "_to"])
     latest = Window.partitionBy(*keys, "_target").orderBy(
         F.col("_bix").desc(), F.col("_from_end").asc())
-    carried = (carried.withColumn("_rank", F.row_number().over(latest))
-               .filter(F.col("_rank") <= n)
+    carried = (carried.withColumn(CARRY_RANK, F.row_number().over(latest))
+               .filter(F.col(CARRY_RANK) <= n)
                .withColumn(bucket, F.col("_target"))
-               .select(*df.columns)
-               .withColumn(CARRIED, F.lit(True)))
-    return df.withColumn(CARRIED, F.lit(False)).unionByName(carried)
+               .select(*df.columns, F.lit(True).alias(CARRIED), CARRY_RANK))
+    return df.select("*", F.lit(False).alias(CARRIED), F.lit(None).cast("int").alias(CARRY_RANK)) \
+        .unionByName(carried)
+
+
+def carried_order(order: Sequence[tuple[str, bool, bool]]) -> list[Column]:
+    """Sort of a (key, bucket) after ``carry_previous_rows``: carried rows oldest first, then the bucket's own."""
+    return [F.col(CARRIED).desc(), F.col(CARRY_RANK).desc_nulls_last(), *order_columns(order)]

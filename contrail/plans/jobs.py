@@ -15,7 +15,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import parse_flight_date
 from contrail.operators import profiling
+from contrail.operators.corrections import apply_corrections
 from contrail.operators.dimensions import (
     dim_airport as build_dim_airport_frame,
     dim_date as build_dim_date_frame,
@@ -25,11 +27,12 @@ from contrail.operators.dimensions import (
 )
 from contrail.operators.fact import clean_fact_flight as clean_fact_frame
 from contrail.operators.fact import fact_flight, typed_flights
+from contrail.operators.quality import assert_integrity, integrity_checks, split_valid
 from contrail.plans import reports
 from contrail.session import new_run_dir
 from contrail.sources import schemas
 from contrail.sources.readers import read_carriers, read_flight_corrections, read_flight_records, table_path
-from contrail.sources.sinks import write_table
+from contrail.sources.sinks import read_csv, write_csv, write_table
 from contrail.sources.warehouse import (
     Warehouse,
     append_to_warehouse,
@@ -112,8 +115,6 @@ def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def append_year_to_warehouse(spark: SparkSession, input_dir: str, year: int = 2022) -> DataFrame:
     """Build from all flights outside ``year``, then append that year's flights."""
-    from contrail.functions.columns import parse_flight_date
-
     flights = flight_records(spark, input_dir, True)
     y = F.year(parse_flight_date(F.col("FlightDate")))
     is_new = F.coalesce(y == year, F.lit(False))
@@ -259,3 +260,35 @@ def cleaning_null_report(spark: SparkSession, input_dir: str) -> DataFrame:
                         reports.percent_half_up("missing_count", "row_count").alias("missing_pct")))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ------------------------------------------------------- quality and merges
+
+def validate_flight_records(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Quarantine: one row per raw record and format rule it breaks."""
+    _, quarantine = split_valid(flight_records(spark, input_dir))
+    return quarantine
+
+
+def warehouse_integrity_checks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Violation counts of the stored warehouse; raises when any real violation is found."""
+    wh = warehouse_for(spark, input_dir)
+    checks = integrity_checks(wh.tables, flight_records(spark, input_dir)).collect()
+    assert_integrity(checks)
+    return spark.createDataFrame(checks, "check_name string, violations bigint")
+
+
+def export_table_csv(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Export the fact as CSV into a fresh folder; the row count is read back from the folder."""
+    path = f"{new_run_dir(spark, 'export')}/fact_flight.csv"
+    write_csv(warehouse_for(spark, input_dir).fact, path)
+    return read_csv(spark, path, schemas.FACT_FLIGHT).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def upsert_flight_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Apply the revision feed; store merged records and unmatched revisions; return the merged table."""
+    out = new_run_dir(spark, "corrected")
+    merged, unmatched = apply_corrections(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
+    write_table(unmatched, f"{out}/unmatched_corrections.parquet")
+    write_table(merged, f"{out}/flight_records.parquet")
+    return spark.read.schema(schemas.FLIGHT_RECORDS).parquet(f"{out}/flight_records.parquet")

@@ -29,7 +29,7 @@ from contrail.functions.columns import (
     season,
     year_key_range,
 )
-from contrail.operators.windows import CARRIED, carry_previous_rows, order_columns
+from contrail.operators.windows import CARRIED, carried_order, carry_previous_rows
 from contrail.sources.schemas import WAREHOUSE_TABLES
 from contrail.sources.warehouse import Warehouse
 
@@ -234,8 +234,7 @@ def tail_delay_change(wh: Warehouse) -> DataFrame:
     order = [("hour", True, True), ("minute", True, True), ("dep_delay_minutes", True, True),
              ("arr_delay_minutes", True, True), ("origin", True, True), ("dest", True, True)]
     both = carry_previous_rows(rows, ["tail_number"], "flight_date", order, 1)
-    w = Window.partitionBy("tail_number", "flight_date").orderBy(
-        F.col(CARRIED).desc(), *order_columns(order))
+    w = Window.partitionBy("tail_number", "flight_date").orderBy(*carried_order(order))
     out = (both.withColumn("prev_dep_delay", F.lag("dep_delay_minutes").over(w))
            .filter(~F.col(CARRIED) & F.col("prev_dep_delay").isNotNull())
            .withColumn("dep_delay_diff", F.col("dep_delay_minutes") - F.col("prev_dep_delay")))
@@ -348,7 +347,7 @@ def moving_avg_dep_delay(wh: Warehouse, size: int = 7, airports: Sequence[str] |
     order = [("hour", True, True), ("minute", True, True), ("dep_delay_minutes", True, True)]
     both = carry_previous_rows(rows, ["airport"], "flight_date", order, size - 1)
     w = (Window.partitionBy("airport", "flight_date")
-         .orderBy(F.col(CARRIED).desc(), *order_columns(order))
+         .orderBy(*carried_order(order))
          .rowsBetween(-(size - 1), 0))
     s = F.sum("dep_delay_minutes").over(w)
     n = F.count("dep_delay_minutes").over(w)
