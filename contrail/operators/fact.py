@@ -78,7 +78,12 @@ def typed_flights(flights: DataFrame) -> DataFrame:
 
     Text columns are kept exactly as stored (no trimming or re-casing).
     """
-    return flights.select(
+    return flights.select(*typed_flight_columns())
+
+
+def typed_flight_columns() -> list:
+    """The column expressions of ``typed_flights``."""
+    return [
         parse_flight_date(F.col("FlightDate")).alias("flight_date"),
         F.col("Origin").alias("origin"),
         F.col("Dest").alias("dest"),
@@ -94,4 +99,4 @@ def typed_flights(flights: DataFrame) -> DataFrame:
         clock_minute(F.col("DepTime")).alias("dep_minute"),
         clock_hour(F.col("ArrTime")).alias("arr_hour"),
         clock_minute(F.col("ArrTime")).alias("arr_minute"),
-    )
+    ]
