@@ -1,13 +1,15 @@
 """Table sinks: Parquet tables and CSV exports with row counts.
 
-Row counts come from an ``Observation`` attached to the write, so reporting
-the count costs no second pass over the data.
+Row counts are read back from what was written: for Parquet the count comes
+from the file footers, and for CSV the read-back also proves the export
+parses with its declared schema.  (An ``Observation`` on the write would
+save that pass, but once used it leaves the session unable to serialize
+some MLlib model transforms, so it is avoided.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV dialect used for exports: RFC 4180 quoting (quotes doubled), a header
@@ -24,23 +26,25 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> int:
-    """Write a DataFrame as Parquet and return the number of rows written."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
-    return int(obs.get["rows"])
+def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a DataFrame as Parquet."""
+    df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Overwrite ``path`` with ``df`` as CSV with a header; return the row count.
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Row count of a stored Parquet table."""
+    return spark.read.parquet(path).count()
+
+
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Overwrite ``path`` with ``df`` as CSV with a header.
 
     Every part file is kept.  ``single_file`` funnels the write through one
-    task and is meant for small exports only.
+    task and is meant for small exports only.  Count the rows with
+    ``read_csv(...).count()``.
     """
     out = df.coalesce(1) if single_file else df
-    obs = Observation()
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
