@@ -173,7 +173,7 @@ def _pair_corr(a: str, b: str) -> Column:
         sxx = F.regr_sxx(x, x)
         return F.when(sxx > 0, F.lit(1.0))
     r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
-    return F.when(F.isnan(r), F.lit(None)).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return F.when(r.isNotNull() & ~F.isnan(r), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -10,20 +10,28 @@ some MLlib model transforms, so it is avoided.)
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV dialect used for exports: RFC 4180 quoting (quotes doubled), a header
 # row, null written as an unquoted empty field and the empty string as "".
-CSV_OPTIONS = {
+# Blanks around values are kept as they are.
+_CSV_COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+CSV_OPTIONS = {**_CSV_COMMON, "emptyValue": '""'}
+# Reading maps a quoted empty field to a marker first, since Spark would
+# otherwise take it for the (empty) null text; ``read_csv`` turns the marker
+# back into the empty string.
+_EMPTY_MARK = "\u0000empty\u0000"
+CSV_READ_OPTIONS = {**_CSV_COMMON, "emptyValue": _EMPTY_MARK, "multiLine": "true", "mode": "FAILFAST"}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -48,5 +56,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read back a folder written by ``write_csv`` with its declared schema."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    """Read back a folder written by ``write_csv`` with its declared schema.
+
+    Unquoted empty fields are nulls; quoted empty fields are empty strings.
+    """
+    raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return raw.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])

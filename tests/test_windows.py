@@ -1,0 +1,50 @@
+"""The skew-split ordered windows equal a plain per-key window (brute force)."""
+
+import random
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from conftest import same_rows
+from contrail.operators.windows import CARRIED, carried_order, carry_previous_rows, order_columns
+
+
+def _rows(seed=7):
+    rnd = random.Random(seed)
+    out = []
+    for key, n in [("HUB", 400), ("B", 30), ("C", 3)]:
+        for _ in range(n):
+            day = rnd.randint(1, 12)
+            hour = rnd.choice([None, 0, 5, 9, 13, 23])
+            delay = rnd.choice([None, 0.0, 3.0, 15.0, 60.0])
+            out.append((key, day, hour, delay))
+    return out
+
+
+def test_moving_rows_frame_matches_plain_window(spark):
+    df = spark.createDataFrame(_rows(), "k string, day int, hour int, delay double")
+    order = [("hour", True, True), ("delay", True, True)]
+    size = 7
+    plain = Window.partitionBy("k").orderBy("day", *order_columns(order)).rowsBetween(-(size - 1), 0)
+    expected = df.select("k", "day", "hour", "delay", F.sum("delay").over(plain).alias("s"),
+                         F.count("delay").over(plain).alias("n")).collect()
+    both = carry_previous_rows(df, ["k"], "day", order, size - 1)
+    w = Window.partitionBy("k", "day").orderBy(*carried_order(order)).rowsBetween(-(size - 1), 0)
+    got = (both.select("k", "day", "hour", "delay", CARRIED, F.sum("delay").over(w).alias("s"),
+                       F.count("delay").over(w).alias("n"))
+           .filter(~F.col(CARRIED)).drop(CARRIED).collect())
+    ok, why = same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+    assert ok, why
+
+
+def test_lag_across_buckets_matches_plain_window(spark):
+    df = spark.createDataFrame(_rows(11), "k string, day int, hour int, delay double")
+    order = [("hour", True, True), ("delay", True, True)]
+    plain = Window.partitionBy("k").orderBy("day", *order_columns(order))
+    expected = df.select("k", "day", "hour", "delay", F.lag("delay").over(plain).alias("prev")).collect()
+    both = carry_previous_rows(df, ["k"], "day", order, 1)
+    w = Window.partitionBy("k", "day").orderBy(*carried_order(order))
+    got = (both.select("k", "day", "hour", "delay", CARRIED, F.lag("delay").over(w).alias("prev"))
+           .filter(~F.col(CARRIED)).drop(CARRIED).collect())
+    ok, why = same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
+    assert ok, why
