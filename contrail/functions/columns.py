@@ -144,7 +144,7 @@ def date_key(date: str | Column) -> Column:
 def time_key(hour: str | Column, minute: str | Column) -> Column:
     """Time-of-day key ``HHMM`` (``2400`` for midnight at the end of the day)."""
     h, m = _col(hour), _col(minute)
-    return F.when(h.isNotNull() & m.isNotNull(), F.format_string("%02d%02d", h, m))
+    return F.lpad((h * 100 + m).cast("string"), 4, "0")
 
 
 def year_key_range(year: int) -> tuple[str, str]:

@@ -63,6 +63,71 @@ def airport_spellings(flights: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("appearances")))
 
 
+MEMBERS_SCHEMA = "kind string, k1 string, k2 string, k3 string, appearances bigint"
+
+
+def dimension_members(flights: DataFrame) -> DataFrame:
+    """Every dimension member seen in the records, with how often, from a single scan.
+
+    Each record emits its members: both airports with their spellings, the
+    marketing and operating codes, the parsed date and both valid clock
+    times.  One grouping, combined map-side, reduces them to one row per
+    ``(kind, k1, k2, k3)``, so all five dimensions come from one pass over
+    the records, and the counts let an incremental load merge new records
+    without rereading old ones.
+    """
+    date = parse_flight_date(F.col("FlightDate")).cast("string")
+
+    def member(kind: str, k1: Column, k2: Column | None = None, k3: Column | None = None) -> Column:
+        none = F.lit(None).cast("string")
+        return F.struct(F.lit(kind).alias("kind"), k1.cast("string").alias("k1"),
+                        (k2 if k2 is not None else none).cast("string").alias("k2"),
+                        (k3 if k3 is not None else none).cast("string").alias("k3"))
+
+    def clock(c: str) -> Column:
+        return time_key(clock_hour(F.col(c)), clock_minute(F.col(c)))
+
+    emitted = F.inline(F.array(
+        member("airport", F.col("Origin"), F.col("OriginCityName"), F.col("OriginStateName")),
+        member("airport", F.col("Dest"), F.col("DestCityName"), F.col("DestStateName")),
+        member("marketing", F.col("IATA_Code_Marketing_Airline")),
+        member("operating", F.col("IATA_Code_Operating_Airline")),
+        member("date", date),
+        member("time", clock("DepTime")),
+        member("time", clock("ArrTime")),
+    ))
+    return (flights.select(emitted).filter(F.col("k1").isNotNull())
+            .groupBy("kind", "k1", "k2", "k3").agg(F.count(F.lit(1)).alias("appearances")))
+
+
+def merge_members(*parts: DataFrame) -> DataFrame:
+    """Union of member counts, summed per member."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("kind", "k1", "k2", "k3").agg(F.sum("appearances").alias("appearances"))
+
+
+def _codes(members: DataFrame, kind: str) -> DataFrame:
+    return members.filter(F.col("kind") == kind).select(F.col("k1").alias("iata_code")).distinct()
+
+
+def dimensions_from_members(members: DataFrame, carriers: DataFrame, country: str = COUNTRY) -> dict[str, DataFrame]:
+    """The five dimensions from a member table (see ``dimension_members``)."""
+    spellings = members.filter(F.col("kind") == "airport").select(
+        F.col("k1").alias("code"), F.col("k2").alias("city"), F.col("k3").alias("state"), "appearances")
+    dates = members.filter(F.col("kind") == "date").select(F.col("k1").cast("date").alias("d")).distinct()
+    times = (members.filter(F.col("kind") == "time").select(F.col("k1").cast("int").alias("t")).distinct()
+             .select((F.col("t") / 100).cast("int").alias("h"), (F.col("t") % 100).alias("m")))
+    return {
+        "dim_airport": dim_airport_from_spellings(spellings, country),
+        "dim_marketing_airline": _airline_from_codes(_codes(members, "marketing"), carriers, "marketing"),
+        "dim_operating_airline": _airline_from_codes(_codes(members, "operating"), carriers, "operating"),
+        "dim_date": dates.select(*date_attributes(F.col("d"))),
+        "dim_time": times.select(*time_attributes(F.col("h"), F.col("m"))),
+    }
+
+
 def dim_airport_from_spellings(spellings: DataFrame, country: str = COUNTRY) -> DataFrame:
     """One row per code with its commonest (city, state); ties go to the smaller pair, nulls last."""
     rank = F.struct(
@@ -100,6 +165,10 @@ def dim_airline(flights: DataFrame, carriers: DataFrame, role: str) -> DataFrame
     code_col = AIRLINE_CODE_COLUMNS[role]
     codes = (flights.select(F.col(code_col).alias("iata_code"))
              .filter(F.col("iata_code").isNotNull()).distinct())
+    return _airline_from_codes(codes, carriers, role)
+
+
+def _airline_from_codes(codes: DataFrame, carriers: DataFrame, role: str) -> DataFrame:
     names = carrier_names(carriers)
     joined = codes.join(names, codes["iata_code"] == names["Code"], "left")
     return joined.select(

@@ -29,7 +29,7 @@ from contrail.functions.columns import (
     season,
     year_key_range,
 )
-from contrail.operators.windows import CARRIED, carried_order, carry_previous_rows
+from contrail.operators.windows import CARRIED, carried_order, carry_previous_rows, order_columns
 from contrail.sources.schemas import WAREHOUSE_TABLES
 from contrail.sources.warehouse import Warehouse
 
@@ -221,8 +221,10 @@ def tail_delay_change(wh: Warehouse) -> DataFrame:
     """Change of departure delay from the same aircraft's previous flight.
 
     Flights of a tail are ordered by date, departure time, delays and
-    airports.  The window runs per (tail, day), with the previous day's last
-    flight carried in, so one busy aircraft never occupies a single task.
+    airports.  The window runs per (tail, day), so one busy aircraft never
+    occupies a single task; the first flight of a day takes its previous
+    delay from the last flight of the tail's previous flying day, found from
+    a table with one row per tail and day.
     """
     f = wh.fact.filter(F.col("tail_number").isNotNull() & F.col("date_id").isNotNull())
     rows = (f.join(_dates(wh, "flight_date"), "date_id")
@@ -233,10 +235,19 @@ def tail_delay_change(wh: Warehouse) -> DataFrame:
                     "origin", "dest", "hour", "minute"))
     order = [("hour", True, True), ("minute", True, True), ("dep_delay_minutes", True, True),
              ("arr_delay_minutes", True, True), ("origin", True, True), ("dest", True, True)]
-    both = carry_previous_rows(rows, ["tail_number"], "flight_date", order, 1)
-    w = Window.partitionBy("tail_number", "flight_date").orderBy(*carried_order(order))
-    out = (both.withColumn("prev_dep_delay", F.lag("dep_delay_minutes").over(w))
-           .filter(~F.col(CARRIED) & F.col("prev_dep_delay").isNotNull())
+    position = F.struct(*[x for c, _, _ in order for x in (F.col(c).isNull(), F.col(c))])
+    day_last = (rows.groupBy("tail_number", "flight_date")
+                .agg(F.max_by("dep_delay_minutes", position).alias("last_dep")))
+    carried = day_last.select(
+        "tail_number", "flight_date",
+        F.lag("last_dep").over(Window.partitionBy("tail_number").orderBy("flight_date")).alias("carried_dep"))
+    w = Window.partitionBy("tail_number", "flight_date").orderBy(*order_columns(order))
+    within = (rows.withColumn("rn", F.row_number().over(w))
+              .withColumn("prev_in_day", F.lag("dep_delay_minutes").over(w)))
+    out = (within.join(carried, ["tail_number", "flight_date"])
+           .withColumn("prev_dep_delay", F.when(F.col("rn") == 1, F.col("carried_dep"))
+                       .otherwise(F.col("prev_in_day")))
+           .filter(F.col("prev_dep_delay").isNotNull())
            .withColumn("dep_delay_diff", F.col("dep_delay_minutes") - F.col("prev_dep_delay")))
     return out.select("flight_id", "flight_date", "tail_number", "dep_delay_minutes", "arr_delay_minutes",
                       "origin", "dest", "prev_dep_delay", "dep_delay_diff")

@@ -1,10 +1,10 @@
 """The stored star schema: build, open, extend and describe it.
 
 Layout under a root folder: one Parquet table per name in
-``schemas.WAREHOUSE_TABLES`` plus ``airport_spellings``, the per-spelling
-appearance counts from which the airport dimension is derived (kept so that
-an incremental load can recompute each airport's commonest spelling without
-rereading old flights).
+``schemas.WAREHOUSE_TABLES`` plus ``dimension_members``, the member counts
+from which all five dimensions are derived in one scan of the records (kept
+so that an incremental load can merge new records, including each airport's
+commonest spelling, without rereading old ones).
 
 The fact is written sorted by ``date_id`` within each task, so the row groups
 of every file cover narrow date ranges and a year filter on the date key
@@ -24,8 +24,7 @@ from contrail.sources import schemas
 from contrail.sources.readers import table_path
 from contrail.sources.sinks import write_table
 
-SPELLINGS = "airport_spellings"
-SPELLINGS_SCHEMA = "code string, city string, state string, appearances bigint"
+MEMBERS = "dimension_members"
 
 # Largest dimension (in rows) joined by broadcast.  Larger dimensions are
 # joined by shuffle instead.  Dimension sizes are bounded by their domains
@@ -57,14 +56,8 @@ class Warehouse:
         return df
 
 
-def _dimension_frames(flights: DataFrame, carriers: DataFrame, spellings: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "dim_airport": dims.dim_airport_from_spellings(spellings),
-        "dim_marketing_airline": dims.dim_marketing_airline(flights, carriers),
-        "dim_operating_airline": dims.dim_operating_airline(flights, carriers),
-        "dim_date": dims.dim_date(flights),
-        "dim_time": dims.dim_time(flights),
-    }
+def _members(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(dims.MEMBERS_SCHEMA).parquet(table_path(root, MEMBERS))
 
 
 def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -88,9 +81,8 @@ def build_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataFrame
     overwrite mode and all ids are derived from the data, so a rerun, also
     after a stop part-way, leaves identical tables.
     """
-    write_table(dims.airport_spellings(flights), table_path(root, SPELLINGS))
-    spellings = spark.read.schema(SPELLINGS_SCHEMA).parquet(table_path(root, SPELLINGS))
-    for name, df in _dimension_frames(flights, carriers, spellings).items():
+    write_table(dims.dimension_members(flights), table_path(root, MEMBERS))
+    for name, df in dims.dimensions_from_members(_members(spark, root), carriers).items():
         write_table(df, table_path(root, name))
     write_table(fact_flight(flights).sortWithinPartitions("date_id"), table_path(root, "fact_flight"))
     return stored_row_counts(spark, root)
@@ -144,16 +136,10 @@ def append_to_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataF
              .drop("flight_id")
              .checkpoint(eager=True))
 
-    old_spellings = spark.read.schema(SPELLINGS_SCHEMA).parquet(table_path(root, SPELLINGS))
-    merged = (old_spellings.unionByName(dims.airport_spellings(fresh))
-              .groupBy("code", "city", "state").agg(F.sum("appearances").alias("appearances"))
-              .checkpoint(eager=True))
-    write_table(merged, table_path(root, SPELLINGS))
-    spellings = spark.read.schema(SPELLINGS_SCHEMA).parquet(table_path(root, SPELLINGS))
-    airports = dims.dim_airport_from_spellings(spellings).checkpoint(eager=True)
-    write_table(airports, table_path(root, "dim_airport"))
-
-    frames = _dimension_frames(fresh, carriers, spellings)
+    merged = dims.merge_members(_members(spark, root), dims.dimension_members(fresh)).checkpoint(eager=True)
+    write_table(merged, table_path(root, MEMBERS))
+    frames = dims.dimensions_from_members(_members(spark, root), carriers)
+    write_table(frames["dim_airport"].checkpoint(eager=True), table_path(root, "dim_airport"))
     for name in ["dim_marketing_airline", "dim_operating_airline", "dim_date", "dim_time"]:
         id_col = schemas.DIMENSION_KEYS[name][0]
         members = frames[name].join(wh[name].select(id_col), id_col, "left_anti")
