@@ -121,24 +121,37 @@ def encoder_stages(categorical: Sequence[str]) -> list:
     ]
 
 
-def feature_stages(feature_set: str, drop_leaky: bool = False, scaled: bool | None = None) -> list:
-    """Encoding, assembly and (for the compact set) scaling stages; output column ``features``."""
+def feature_stages(feature_set: str, drop_leaky: bool = False, scaled: bool | None = None,
+                   encoding: str = "onehot") -> list:
+    """Encoding, assembly and (for the compact set) scaling stages; output column ``features``.
+
+    ``encoding="onehot"`` expands each category into its own slot (for linear
+    models and the perceptron).  ``encoding="index"`` keeps one slot per
+    categorical feature holding its frequency index, marked nominal, so tree
+    learners split on the categories directly; the vector stays narrow, and a
+    per-node feature subset then still sees the numeric features often.
+    """
     spec = FEATURE_SETS[feature_set]
     numeric = [c for c in spec["numeric"] if not (drop_leaky and c in LEAKY_FEATURES)]
     categorical = spec["categorical"]
-    encoded = [f"{c}_vec" for c in categorical]
+    if encoding == "index":
+        encoded = [f"{c}_index" for c in categorical]
+        encoders = encoder_stages(categorical)[:1]
+    else:
+        encoded = [f"{c}_vec" for c in categorical]
+        encoders = encoder_stages(categorical)
     inputs = [*numeric, *encoded] if spec["numeric_first"] else [*encoded, *numeric]
     scaled = feature_set == "compact" if scaled is None else scaled
-    stages = [*encoder_stages(categorical),
+    stages = [*encoders,
               VectorAssembler(inputCols=inputs, outputCol="assembled" if scaled else "features")]
     if scaled:
         stages.append(StandardScaler(inputCol="assembled", outputCol="features", withMean=False, withStd=True))
     return stages
 
 
-def fit_features(train: DataFrame, feature_set: str, drop_leaky: bool = False):
+def fit_features(train: DataFrame, feature_set: str, drop_leaky: bool = False, encoding: str = "onehot"):
     """Fit the feature stages on training rows; returns the fitted ``PipelineModel``."""
-    return Pipeline(stages=feature_stages(feature_set, drop_leaky)).fit(train)
+    return Pipeline(stages=feature_stages(feature_set, drop_leaky, encoding=encoding)).fit(train)
 
 
 def vector_width(df: DataFrame, col: str = "features") -> int:
@@ -149,6 +162,12 @@ def vector_width(df: DataFrame, col: str = "features") -> int:
     return sum(len(v) for v in attrs.get("attrs", {}).values())
 
 
+def largest_category_count(df: DataFrame, col: str = "features") -> int:
+    """Most values of any nominal slot of a vector column (0 without nominal slots)."""
+    attrs = df.schema[col].metadata.get("ml_attr", {}).get("attrs", {})
+    return max((len(a.get("vals", [])) for a in attrs.get("nominal", [])), default=0)
+
+
 def sparse_parts(col: str, width: int) -> tuple:
     """Nonzero slot indices and values of a vector column, computed JVM-side."""
     arr = vector_to_array(F.col(col))

@@ -89,102 +89,101 @@ def scale_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ models
+# Each model names the categorical encoding it trains on: tree ensembles split
+# on category indexes directly, the other models take one-hot slots.
 
-def _train_and_report(spark: SparkSession, input_dir: str, feature_set: str, make, report, splits,
-                      drop_leaky: bool = False) -> DataFrame:
+def _run_models(spark: SparkSession, input_dir: str, feature_set: str, plan, drop_leaky: bool = False,
+                with_model: bool = True, confusion_dir: str | None = None) -> DataFrame:
+    """Train each planned model on one shared split; metric rows, stored."""
     prepared = ml.prepare(_table(spark, input_dir, feature_set), feature_set, drop_leaky)
+    encoded: dict[str, ml.Featurized] = {}
     try:
-        estimator = make(prepared)
-        model = ml.fit(prepared, estimator)
-        out = report(ml.score(prepared, model, splits))
-        return _stored(spark, out, "model-metrics")
+        out = None
+        for name, encoding, make, report, splits in plan:
+            if encoding not in encoded:
+                encoded[encoding] = ml.featurize(prepared, encoding)
+            feats = encoded[encoding]
+            scored = ml.score(feats, ml.fit(feats, make(feats)), splits)
+            if confusion_dir is not None and report == "binary":
+                test = scored.filter(F.col("split") == "test")
+                write_table(metrics.confusion_matrix(spark, test, fx.LABEL, "prediction"),
+                            f"{confusion_dir}/{name}_test_confusion.parquet")
+            rows = (ml.classification_report(scored, report) if report in ("weighted", "binary")
+                    else ml.regression_report(scored))
+            rows = rows.select(F.lit(name).alias("model"), "split", "metric", "value")
+            out = rows if out is None else out.unionByName(rows)
+        result = _stored(spark, out, "model-metrics")
+        return result if with_model else result.drop("model")
     finally:
+        for feats in encoded.values():
+            feats.release()
         prepared.release()
 
 
+def _forest(f: ml.Featurized):
+    return ml.random_forest(categories=f.categories)
+
+
+FOREST = ("random_forest", "index", _forest, "weighted", CLASSIFIER_METRIC_SPLITS)
+LOGISTIC = ("logistic", "onehot", lambda f: ml.logistic(), "weighted", CLASSIFIER_METRIC_SPLITS)
+PERCEPTRON = ("mlp", "onehot", lambda f: ml.perceptron(f.width), "binary", ALL_SPLITS)
+GBT_FULL = ("gbt_full", "onehot", lambda f: ml.boosted_trees("full"), "regression", CLASSIFIER_METRIC_SPLITS)
+GBT_COMPACT = ("gbt_compact", "onehot", lambda f: ml.boosted_trees("compact"), "regression", ALL_SPLITS)
+TREE = ("decision_tree", "onehot", lambda f: ml.regression_tree(), "regression", CLASSIFIER_METRIC_SPLITS)
+
+
 def random_forest_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _train_and_report(spark, input_dir, "full", lambda p: ml.random_forest(),
-                             ml.classification_report, CLASSIFIER_METRIC_SPLITS)
+    return _run_models(spark, input_dir, "full", [FOREST], with_model=False)
 
 
 def delay_classifier_without_score(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _train_and_report(spark, input_dir, "full", lambda p: ml.random_forest(),
-                             ml.classification_report, CLASSIFIER_METRIC_SPLITS, drop_leaky=True)
+    """The random forest without the complexity score, which leaks the label."""
+    return _run_models(spark, input_dir, "full", [FOREST], drop_leaky=True, with_model=False)
 
 
 def logistic_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _train_and_report(spark, input_dir, "full", lambda p: ml.logistic(),
-                             ml.classification_report, CLASSIFIER_METRIC_SPLITS)
+    return _run_models(spark, input_dir, "full", [LOGISTIC], with_model=False)
 
 
 def mlp_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _train_and_report(spark, input_dir, "compact", lambda p: ml.perceptron(p.width),
-                             lambda s: ml.classification_report(s, "binary"), ALL_SPLITS)
+    return _run_models(spark, input_dir, "compact", [PERCEPTRON], with_model=False)
 
 
 def gbt_regressor_full(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _train_and_report(spark, input_dir, "full", lambda p: ml.boosted_trees("full"),
-                             ml.regression_report, CLASSIFIER_METRIC_SPLITS)
+    return _run_models(spark, input_dir, "full", [GBT_FULL], with_model=False)
 
 
 def gbt_regressor_compact(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _train_and_report(spark, input_dir, "compact", lambda p: ml.boosted_trees("compact"),
-                             ml.regression_report, ALL_SPLITS)
+    return _run_models(spark, input_dir, "compact", [GBT_COMPACT], with_model=False)
 
 
 def decision_tree_regressor(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _train_and_report(spark, input_dir, "full", lambda p: ml.regression_tree(),
-                             ml.regression_report, CLASSIFIER_METRIC_SPLITS)
+    return _run_models(spark, input_dir, "full", [TREE], with_model=False)
 
 
 def score_flights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test-split flights scored by a regression tree on the full features: actual and predicted delay."""
     prepared = ml.prepare(_table(spark, input_dir, "full"), "full")
+    feats = ml.featurize(prepared)
     try:
-        model = ml.fit(prepared, ml.regression_tree())
-        scored = ml.score(prepared, model, ("test",)).select(
+        model = ml.fit(feats, ml.regression_tree())
+        scored = ml.score(feats, model, ("test",)).select(
             "flight_id", "split", F.col(fx.TARGET).alias("actual"), F.col("prediction").alias("predicted"))
         return _stored(spark, scored, "scores")
     finally:
-        prepared.release()
-
-
-def _modelling_job(spark: SparkSession, input_dir: str, feature_set: str, plan, confusion_dir: str | None = None):
-    """Train several models on one prepared table; rows ``model, split, metric, value``."""
-    prepared = ml.prepare(_table(spark, input_dir, feature_set), feature_set)
-    try:
-        out = None
-        for name, make, report, splits in plan:
-            scored = ml.score(prepared, ml.fit(prepared, make(prepared)), splits)
-            if confusion_dir is not None and report == "binary":
-                test = scored.filter(F.col("split") == "test")
-                write_table(metrics.confusion_matrix(spark, test, fx.LABEL, "prediction"),
-                            f"{confusion_dir}/{name}_test_confusion.parquet")
-            rows = (ml.classification_report(scored, report) if report in ("weighted", "binary")
-                    else ml.regression_report(scored))
-            rows = rows.select(F.lit(name).alias("model"), "split", "metric", "value")
-            out = rows if out is None else out.unionByName(rows)
-        return _stored(spark, out, "model-metrics")
-    finally:
+        feats.release()
         prepared.release()
 
 
 def delay_models_forest_and_boosting(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _modelling_job(spark, input_dir, "full", [
-        ("random_forest", lambda p: ml.random_forest(), "weighted", CLASSIFIER_METRIC_SPLITS),
-        ("gbt_full", lambda p: ml.boosted_trees("full"), "regression", CLASSIFIER_METRIC_SPLITS),
-    ])
+    return _run_models(spark, input_dir, "full", [FOREST, GBT_FULL])
 
 
 def delay_models_perceptron_and_boosting(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _modelling_job(spark, input_dir, "compact", [
-        ("mlp", lambda p: ml.perceptron(p.width), "binary", ALL_SPLITS),
-        ("gbt_compact", lambda p: ml.boosted_trees("compact"), "regression", ALL_SPLITS),
-    ], confusion_dir=new_run_dir(spark, "confusion"))
+    """Perceptron and boosted trees on scaled compact features; the test confusion matrix is stored too."""
+    return _run_models(spark, input_dir, "compact", [PERCEPTRON, GBT_COMPACT],
+                       confusion_dir=new_run_dir(spark, "confusion"))
 
 
 def delay_models_logistic_and_tree(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _modelling_job(spark, input_dir, "full", [
-        ("logistic", lambda p: ml.logistic(), "weighted", CLASSIFIER_METRIC_SPLITS),
-        ("decision_tree", lambda p: ml.regression_tree(), "regression", CLASSIFIER_METRIC_SPLITS),
-    ])
+    return _run_models(spark, input_dir, "full", [LOGISTIC, TREE])
