@@ -48,3 +48,20 @@ def apply_corrections(records: DataFrame, corrections: DataFrame) -> tuple[DataF
     merged = kept.select(*updated)
     unmatched = wins.join(records.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, "left_anti")
     return merged, unmatched
+
+
+def correction_impact(records: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Per flight month (from the key's date text): keys updated, deleted, and revisions matching no record.
+
+    Counts flight keys by their winning revision, so a key revised three
+    times counts once.
+    """
+    wins = winning_revisions(corrections)
+    present = records.select(*FLIGHT_KEY).distinct().withColumn("_present", F.lit(True))
+    tagged = wins.join(present, FLIGHT_KEY, "left")
+    month = F.substring("FlightDate", 1, 7)
+    return (tagged.groupBy(month.alias("flight_month")).agg(
+        F.count_if(F.col("_present") & (F.col("action") == "update")).alias("updated"),
+        F.count_if(F.col("_present") & (F.col("action") == "delete")).alias("deleted"),
+        F.count_if(F.col("_present").isNull()).alias("unmatched"))
+        .orderBy("flight_month"))

@@ -95,3 +95,17 @@ def assert_integrity(checks: list) -> None:
               if not r["check_name"].startswith("null_") and r["violations"]]
     if failed:
         raise AssertionError(f"warehouse integrity violated: {failed}")
+
+
+def late_arrivals(flights: DataFrame, allowance_days: int = 60) -> DataFrame:
+    """Per delivered file: records, and records that arrived after the allowance or without a valid date.
+
+    A record is late when it was ingested more than ``allowance_days`` after
+    the start of its flight day (UTC), the rule the daily delay stream uses.
+    """
+    day = parse_flight_date(F.col("FlightDate"))
+    deadline = (F.unix_date(day).cast("bigint") + F.lit(allowance_days)) * F.lit(86_400_000_000)
+    late = day.isNull() | (F.unix_micros(F.col("ingested_at")) > deadline)
+    return (flights.groupBy("source_file")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if(late).alias("late_records"))
+            .orderBy("source_file"))

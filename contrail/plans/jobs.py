@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from contrail.functions.columns import parse_flight_date
 from contrail.operators import profiling
 from contrail.operators.corrections import apply_corrections
+from contrail.operators.corrections import correction_impact as correction_counts
 from contrail.operators.dimensions import (
     dim_airport as build_dim_airport_frame,
     dim_date as build_dim_date_frame,
@@ -27,7 +28,7 @@ from contrail.operators.dimensions import (
 )
 from contrail.operators.fact import clean_fact_flight as clean_fact_frame
 from contrail.operators.fact import fact_flight, typed_flights
-from contrail.operators.quality import assert_integrity, integrity_checks, split_valid
+from contrail.operators.quality import assert_integrity, integrity_checks, late_arrivals, split_valid
 from contrail.plans import reports
 from contrail.session import new_run_dir
 from contrail.sources import schemas
@@ -292,3 +293,19 @@ def upsert_flight_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
     write_table(unmatched, f"{out}/unmatched_corrections.parquet")
     write_table(merged, f"{out}/flight_records.parquet")
     return spark.read.schema(schemas.FLIGHT_RECORDS).parquet(f"{out}/flight_records.parquet")
+
+
+# ------------------------------------------------------------------ trends
+
+carrier_on_time_trend = _report(reports.carrier_on_time_trend)
+route_delay_ranking = _report(reports.route_delay_ranking)
+
+
+def late_arrival_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per delivered file, how many records arrived after the 60-day allowance."""
+    return late_arrivals(flight_records(spark, input_dir))
+
+
+def correction_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per flight month, flights the revision feed updates or deletes, and revisions matching nothing."""
+    return correction_counts(flight_records(spark, input_dir), flight_corrections(spark, input_dir))

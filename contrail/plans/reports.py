@@ -500,3 +500,48 @@ def table_row_counts(wh: Warehouse) -> DataFrame:
 def date_range(wh: Warehouse) -> DataFrame:
     """First and last valid flight date (both null without any)."""
     return wh["dim_date"].agg(F.min("flight_date").alias("min_date"), F.max("flight_date").alias("max_date"))
+
+
+# ------------------------------------------------------- operational trends
+
+def carrier_on_time_trend(wh: Warehouse) -> DataFrame:
+    """Monthly punctuality per operating carrier: flights and on-time, delayed and cancelled percent.
+
+    Flights without a valid date or an operating code are left out.
+    Percentages are half up to 2 decimals of the carrier's flights that month.
+    """
+    f = wh.fact.filter(F.col("date_id").isNotNull() & F.col("operating_airline_id").isNotNull())
+    per = (f.groupBy("date_id", "operating_airline_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("status") == "on_time").alias("ok"),
+        F.count_if(F.col("status") == "delayed").alias("late"),
+        F.count_if(F.col("status") == "cancelled").alias("cx")))
+    monthly = (per.join(_dates(wh, "year", "month"), "date_id")
+               .groupBy("year", "month", "operating_airline_id")
+               .agg(F.sum("n").alias("flights"), F.sum("ok").alias("ok"), F.sum("late").alias("late"),
+                    F.sum("cx").alias("cx")))
+    out = monthly.join(wh.dim("dim_operating_airline"), "operating_airline_id")
+    return (out.select("year", "month", "iata_code", "airline_name", "flights",
+                       percent_half_up("ok", "flights").alias("on_time_pct"),
+                       percent_half_up("late", "flights").alias("delayed_pct"),
+                       percent_half_up("cx", "flights").alias("cancelled_pct"))
+            .orderBy("year", "month", "iata_code"))
+
+
+def route_delay_ranking(wh: Warehouse, min_flights: int = 20) -> DataFrame:
+    """Directed routes ranked by mean arrival delay, among routes with at least ``min_flights`` flights.
+
+    The mean covers flights with an arrival delay; delayed_pct is the share of
+    all the route's flights whose status is delayed (half up, 2 decimals).
+    """
+    per = (wh.fact.groupBy("origin_airport_id", "destination_airport_id").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("arr_delay_minutes").alias("s"), F.count("arr_delay_minutes").alias("n"),
+        F.count_if(F.col("status") == "delayed").alias("late"))
+        .filter(F.col("flights") >= min_flights))
+    out = (per.join(_airports(wh, "origin"), "origin_airport_id")
+           .join(_airports(wh, "dest"), "destination_airport_id"))
+    return (out.select("origin", "dest", "flights",
+                       F.when(F.col("n") > 0, ratio_half_up("s", "n")).alias("avg_arr_delay"),
+                       percent_half_up("late", "flights").alias("delayed_pct"))
+            .orderBy(F.col("avg_arr_delay").desc_nulls_last(), "origin", "dest"))
