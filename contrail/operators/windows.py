@@ -37,6 +37,16 @@ def order_columns(order: Sequence[tuple[str, bool, bool]], reverse: bool = False
     return [_sort(c, asc, nl) for c, asc, nl in order]
 
 
+def previous_rows(df: DataFrame, keys: Sequence[str], bucket: str,
+                  order: Sequence[tuple[str, bool, bool]], n: int) -> DataFrame:
+    """For every (key, bucket), the last ``n`` rows of the key's earlier buckets.
+
+    Each carried row takes the bucket it is carried into and ``_carry_rank``
+    (1 for the most recent).  At most ``n`` rows per key and bucket.
+    """
+    return _carried(df, list(keys), bucket, order, n).drop(CARRIED)
+
+
 def carry_previous_rows(df: DataFrame, keys: Sequence[str], bucket: str,
                         order: Sequence[tuple[str, bool, bool]], n: int) -> DataFrame:
     """``df`` plus, for every (key, bucket), the last ``n`` rows of its earlier buckets.
@@ -48,27 +58,42 @@ def carry_previous_rows(df: DataFrame, keys: Sequence[str], bucket: str,
     (1); ``carried_order`` sorts a (key, bucket) with the carried rows first,
     in their original order.
     """
-    keys = list(keys)
-    within = Window.partitionBy(*keys, bucket).orderBy(*order_columns(order, reverse=True))
-    tails = df.withColumn("_from_end", F.row_number().over(within)).filter(F.col("_from_end") <= n)
+    carried = _carried(df, list(keys), bucket, order, n)
+    return df.select("*", F.lit(False).alias(CARRIED), F.lit(None).cast("int").alias(CARRY_RANK)) \
+        .unionByName(carried)
+
+
+FROM_END = "_from_end"
 
-    buckets = df.select(*keys, bucket).distinct()
-    bucket_ix = buckets.withColumn(
+
+def rank_from_end(keys: Sequence[str], bucket: str, order: Sequence[tuple[str, bool, bool]]) -> Column:
+    """Position of a row counted from the end of its (key, bucket), 1 for the last."""
+    return F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order_columns(order, reverse=True)))
+
+
+def carry_tails(tails: DataFrame, keys: Sequence[str], bucket: str, n: int) -> DataFrame:
+    """Carried rows from per-bucket tails (rows with ``_from_end`` <= n).
+
+    Only the tails are touched, so when they come from a window that already
+    partitions the rows by (key, bucket), carrying adds no shuffle of the
+    rows themselves.
+    """
+    keys = list(keys)
+    cols = [c for c in tails.columns if c != FROM_END]
+    bucket_ix = tails.select(*keys, bucket).distinct().withColumn(
         "_bix", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(bucket))))
-    tails = tails.join(bucket_ix, [*keys, bucket])
-    shifted = tails.withColumn("_to", F.explode(F.sequence(F.col("_bix") + 1, F.col("_bix") + n)))
+    indexed = tails.join(bucket_ix, [*keys, bucket])
+    shifted = indexed.withColumn("_to", F.explode(F.sequence(F.col("_bix") + 1, F.col("_bix") + n)))
     targets = bucket_ix.select(*keys, F.col(bucket).alias("_target"), F.col("_bix").alias("_to"))
     carried = shifted.join(targets, [*keys, "_to"])
-    latest = Window.partitionBy(*keys, "_target").orderBy(
-        F.col("_bix").desc(), F.col("_from_end").asc())
-    carried = (carried.withColumn(CARRY_RANK, F.row_number().over(latest))
-               .filter(F.col(CARRY_RANK) <= n)
-               .withColumn(bucket, F.col("_target"))
-               .select(*df.columns, F.lit(True).alias(CARRIED), CARRY_RANK))
-    return df.select("*", F.lit(False).alias(CARRIED), F.lit(None).cast("int").alias(CARRY_RANK)) \
-        .unionByName(carried)
+    latest = Window.partitionBy(*keys, "_target").orderBy(F.col("_bix").desc(), F.col(FROM_END).asc())
+    return (carried.withColumn(CARRY_RANK, F.row_number().over(latest))
+            .filter(F.col(CARRY_RANK) <= n)
+            .withColumn(bucket, F.col("_target"))
+            .select(*cols, F.lit(True).alias(CARRIED), CARRY_RANK))
 
 
-def carried_order(order: Sequence[tuple[str, bool, bool]]) -> list[Column]:
-    """Sort of a (key, bucket) after ``carry_previous_rows``: carried rows oldest first, then the bucket's own."""
-    return [F.col(CARRIED).desc(), F.col(CARRY_RANK).desc_nulls_last(), *order_columns(order)]
+def _carried(df: DataFrame, keys: list[str], bucket: str, order: Sequence[tuple[str, bool, bool]],
+             n: int) -> DataFrame:
+    tails = df.withColumn(FROM_END, rank_from_end(keys, bucket, order)).filter(F.col(FROM_END) <= n)
+    return carry_tails(tails, keys, bucket, n)

@@ -29,7 +29,7 @@ from contrail.functions.columns import (
     season,
     year_key_range,
 )
-from contrail.operators.windows import CARRIED, carried_order, carry_previous_rows, order_columns
+from contrail.operators.windows import CARRY_RANK, FROM_END, carry_tails, order_columns, rank_from_end
 from contrail.sources.schemas import WAREHOUSE_TABLES
 from contrail.sources.warehouse import Warehouse
 
@@ -345,8 +345,11 @@ def moving_avg_dep_delay(wh: Warehouse, size: int = 7, airports: Sequence[str] |
     """Mean departure delay of each departure and the ``size - 1`` before it at its airport.
 
     Departures of an airport are ordered by date, time and delay.  The window
-    runs per (airport, day) with the previous ``size - 1`` departures carried
-    in, so a hub airport is spread over as many tasks as it has days.
+    runs per (airport, day), so a hub airport is spread over as many tasks as
+    it has days.  A day's first departures also need the last ones of earlier
+    days: those are summed per (airport, day) into "the last m departures"
+    totals (m < size), a table bounded by the number of airport-days, and
+    joined to the windowed rows, which keep their partitioning.
     """
     f = wh.fact.filter(F.col("date_id").isNotNull())
     rows = (f.join(_dates(wh, "flight_date"), "date_id")
@@ -355,15 +358,30 @@ def moving_avg_dep_delay(wh: Warehouse, size: int = 7, airports: Sequence[str] |
             .select(F.col("origin").alias("airport"), "flight_date", "hour", "minute", "dep_delay_minutes"))
     if airports is not None:
         rows = rows.filter(F.col("airport").isin(*airports))
+    back = size - 1
     order = [("hour", True, True), ("minute", True, True), ("dep_delay_minutes", True, True)]
-    both = carry_previous_rows(rows, ["airport"], "flight_date", order, size - 1)
-    w = (Window.partitionBy("airport", "flight_date")
-         .orderBy(*carried_order(order))
-         .rowsBetween(-(size - 1), 0))
-    s = F.sum("dep_delay_minutes").over(w)
-    n = F.count("dep_delay_minutes").over(w)
-    out = (both.withColumn("s", s).withColumn("n", n).filter(~F.col(CARRIED))
-           .withColumn("moving_avg_dep_delay", F.when(F.col("n") > 0, ratio_half_up("s", "n"))))
+    delay = F.col("dep_delay_minutes")
+    day = Window.partitionBy("airport", "flight_date").orderBy(*order_columns(order))
+    frame = day.rowsBetween(-back, 0)
+    own = (rows.withColumn("i", F.row_number().over(day))
+           .withColumn(FROM_END, rank_from_end(["airport"], "flight_date", order))
+           .withColumn("s", F.sum(delay).over(frame)).withColumn("n", F.count(delay).over(frame)))
+    tails = own.filter(F.col(FROM_END) <= back).select("airport", "flight_date", "dep_delay_minutes", FROM_END)
+    earlier = carry_tails(tails, ["airport"], "flight_date", back)
+    carried = earlier.groupBy("airport", "flight_date").agg(
+        *[F.sum(F.when(F.col(CARRY_RANK) <= m, delay)).alias(f"cs{m}") for m in range(1, back + 1)],
+        *[F.count(F.when(F.col(CARRY_RANK) <= m, delay)).alias(f"cn{m}") for m in range(1, back + 1)])
+    joined = own.join(carried, ["airport", "flight_date"], "left")
+    need = F.lit(size) - F.col("i")
+
+    def pick(prefix: str):
+        return F.coalesce(F.element_at(F.array(*[F.col(f"{prefix}{m}") for m in range(1, back + 1)]),
+                                       need.cast("int")), F.lit(0))
+
+    early = F.col("i") < size
+    total = F.coalesce(F.col("s"), F.lit(0.0)) + F.when(early, pick("cs")).otherwise(F.lit(0))
+    count = F.col("n") + F.when(early, pick("cn")).otherwise(F.lit(0))
+    out = joined.withColumn("moving_avg_dep_delay", F.when(count > 0, ratio_half_up(total, count)))
     return out.select("airport", "flight_date", "dep_delay_minutes", "moving_avg_dep_delay")
 
 
