@@ -46,7 +46,7 @@ def apply_corrections(records: DataFrame, corrections: DataFrame) -> tuple[DataF
         for c in records.columns
     ]
     merged = kept.select(*updated)
-    unmatched = wins.join(records.select(*FLIGHT_KEY).distinct(), FLIGHT_KEY, "left_anti")
+    unmatched = wins.join(records.select(*FLIGHT_KEY), FLIGHT_KEY, "left_anti")
     return merged, unmatched
 
 
