@@ -45,3 +45,24 @@ def test_validation_law(spark):
     rules = {r["rule"] for r in quarantine.select("rule").distinct().collect()}
     assert rules <= {"bad_date", "bad_dep_time", "bad_arr_time", "negative_elapsed", "missing_distance"}
     assert {"bad_date", "bad_dep_time"} <= rules
+
+
+def test_warehouse_from_yearly_csv_files(spark):
+    from contrail.sources.readers import land_csv_flights
+    from contrail.sources.warehouse import build_warehouse, load_warehouse
+
+    base = f"{shared_dir(spark)}/csvwh-{uuid.uuid4().hex[:8]}"
+    records = jobs.flight_records(spark, data_dir("sf0.001"))
+    year = F.substring("FlightDate", 1, 4)
+    cols = schemas.FLIGHT_RECORDS.fieldNames()
+    paths = []
+    for i, y in enumerate(["2018", "2019"]):
+        part = records.filter(year == y).select(*(cols if i == 0 else list(reversed(cols))))
+        part.write.option("header", True).csv(f"{base}/raw_{y}")
+        paths.append(f"{base}/raw_{y}")
+    flights = land_csv_flights(spark, paths, f"{base}/flight_records.parquet")
+    counts = {r[0]: r[1] for r in build_warehouse(spark, flights, jobs.carriers(spark, data_dir("sf0.001")),
+                                                  f"{base}/wh").collect()}
+    assert counts["fact_flight"] == records.filter(year.isin("2018", "2019")).count()
+    wh = load_warehouse(spark, f"{base}/wh")
+    assert wh.fact.select("flight_id").distinct().count() == counts["fact_flight"]
