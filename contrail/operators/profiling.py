@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import percent_half_up, seeded_uniform
@@ -141,19 +141,26 @@ def numeric_histogram(df: DataFrame, cols: Sequence[str], bins: int = 40) -> Dat
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
-    """Smallest value with at least a fraction p of values at or below it (no interpolation)."""
-    aggs = []
-    for i, c in enumerate(cols):
-        for j, p in enumerate(probs):
-            aggs.append(F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))")
-                        .alias(f"q{i}_{j}"))
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("prob"),
-                        F.col(f"q{i}_{j}").alias("value"))
-               for i, c in enumerate(cols) for j, p in enumerate(probs)]
-    return row.select(F.inline(F.array(*structs)))
-
+    """Smallest value with at least a fraction p of values at or below it (no interpolation).
 
+    Values are first counted per (column, value), combined map-side, so the
+    exchange carries distinct values only.  A running total over each
+    column's sorted distinct values (a window that sorts and spills, unlike an
+    in-memory aggregation buffer) then finds the first value whose running
+    count reaches p * n; the comparison is made in exact decimal arithmetic.
+    """
+    counts = long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+    ordered = Window.partitionBy("column_name").orderBy("value")
+    running = (counts.withColumn("cum", F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("n", F.sum("c").over(Window.partitionBy("column_name"))))
+    wanted = F.inline(F.array(*[F.struct(F.lit(float(p)).alias("prob"),
+                                         F.lit(str(p)).cast("decimal(20,10)").alias("p")) for p in probs]))
+    hits = (running.select("*", wanted)
+            .filter(F.col("cum").cast("decimal(38,10)") >= F.col("p") * F.col("n").cast("decimal(38,10)"))
+            .groupBy("column_name", "prob").agg(F.min("value").alias("value")))
+    grid = df.sparkSession.createDataFrame([(c, float(p)) for c in cols for p in probs],
+                                           "column_name string, prob double")
+    return grid.join(hits, ["column_name", "prob"], "left")
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                      relative_error: float = 0.01) -> DataFrame:
     """Quantiles from Spark's sketch, each an actual value within the stated rank error."""

@@ -46,6 +46,9 @@ def test_quantiles_exact_and_approximate(spark):
     assert exact == {0.25: 25.0, 0.5: 50.0, 0.99: 99.0}
     approx = {r["prob"]: r["value"] for r in p.approx_quantiles(df, ["x"], [0.5], 0.01).collect()}
     assert abs(approx[0.5] - 50.0) <= 1.0
+    empty = spark.createDataFrame([(None, 1.0), (None, 1.0), (None, 3.0)], "e double, t double")
+    got = {(r["column_name"], r["prob"]): r["value"] for r in p.exact_quantiles(empty, ["e", "t"], [0.5, 0.67]).collect()}
+    assert got == {("e", 0.5): None, ("e", 0.67): None, ("t", 0.5): 1.0, ("t", 0.67): 3.0}
 
 
 def test_duplicates_nulls_compare_equal(spark):
