@@ -27,6 +27,8 @@ def test_dimension_joins_broadcast_and_year_filter_pushed(spark):
 
 
 def test_fact_scan_reads_only_needed_columns(spark):
+    import re
+
     plan = _plan(jobs.flights_by_hour(spark, data_dir("sf0.001")))
-    schema = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else plan
-    assert "distance" not in schema.split("fact_flight")[0] if "fact_flight" in schema else "distance" not in schema
+    schemas_read = set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan))
+    assert schemas_read == {"struct<departure_time_id:string>", "struct<time_id:string,hour:int>"}
