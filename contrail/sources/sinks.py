@@ -39,11 +39,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def stored_rows(spark: SparkSession, path: str) -> int:
-    """Row count of a stored Parquet table."""
-    return spark.read.parquet(path).count()
-
-
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header.
 
