@@ -7,6 +7,7 @@ repeated keys, where the edge cases live.
 import pytest
 
 from conftest import data_dir, duck, same_rows
+from contrail.ml import jobs as model_jobs
 from contrail.plans import jobs
 from contrail.plans.reference import reference_sql, reference_sql_names
 
@@ -19,7 +20,8 @@ ORDERED = {"peak_departure_hours", "top_airports", "top_airlines", "top_routes",
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, folder, name):
     src = data_dir(folder)
-    df = getattr(jobs, name)(spark, src)
+    job = getattr(jobs, name, None) or getattr(model_jobs, name)
+    df = job(spark, src)
     res = duck(src).execute(reference_sql(name))
     assert df.columns == [d[0] for d in res.description]
     expected = res.fetchall()
