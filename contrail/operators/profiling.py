@@ -57,14 +57,15 @@ def table_null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_counts(df: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """Rows repeating an earlier row, and rows repeating an earlier key; nulls compare equal.
 
-    Both groupings combine map-side, so a hot group of copies is reduced in
-    every task before the exchange.
+    The rows are grouped once (combined map-side, so a hot group of copies is
+    reduced in every task before the exchange); the key groups are then
+    formed from those row groups, since the key is part of the row.
     """
     cols = [c for c in df.columns if c not in set(ignore)]
-    exact = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.sum(F.col("n") - 1).alias("v")).select(F.lit("exact").alias("m"), "v"))
-    keyed = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-             .agg(F.sum(F.col("n") - 1).alias("v")).select(F.lit("key").alias("m"), "v"))
+    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    keys = groups.groupBy(*key).agg(F.sum("n").alias("n"))
+    exact = groups.agg((F.sum("n") - F.count(F.lit(1))).alias("v")).select(F.lit("exact").alias("m"), "v")
+    keyed = keys.agg((F.sum("n") - F.count(F.lit(1))).alias("v")).select(F.lit("key").alias("m"), "v")
     both = exact.unionByName(keyed)
     return both.agg(
         F.coalesce(F.max(F.when(F.col("m") == "exact", F.col("v"))), F.lit(0)).cast("bigint")
