@@ -29,7 +29,7 @@ from contrail.functions.columns import (
     season,
     year_key_range,
 )
-from contrail.operators.windows import CARRY_RANK, FROM_END, carry_tails, order_columns, rank_from_end
+from contrail.operators.windows import FROM_END, order_columns, rank_from_end
 from contrail.sources.schemas import WAREHOUSE_TABLES
 from contrail.sources.warehouse import Warehouse
 
@@ -347,9 +347,10 @@ def moving_avg_dep_delay(wh: Warehouse, size: int = 7, airports: Sequence[str] |
     Departures of an airport are ordered by date, time and delay.  The window
     runs per (airport, day), so a hub airport is spread over as many tasks as
     it has days.  A day's first departures also need the last ones of earlier
-    days: those are summed per (airport, day) into "the last m departures"
-    totals (m < size), a table bounded by the number of airport-days, and
-    joined to the windowed rows, which keep their partitioning.
+    days: each airport-day keeps its last ``size - 1`` delays (a partial
+    per-group limit before the shuffle bounds what moves), a window over the
+    airport's days gathers those of the previous ``size - 1`` days (at most
+    one row per day), and the joined totals complete the first frames.
     """
     f = wh.fact.filter(F.col("date_id").isNotNull())
     rows = (f.join(_dates(wh, "flight_date"), "date_id")
@@ -366,22 +367,26 @@ def moving_avg_dep_delay(wh: Warehouse, size: int = 7, airports: Sequence[str] |
     own = (rows.withColumn("i", F.row_number().over(day))
            .withColumn(FROM_END, rank_from_end(["airport"], "flight_date", order))
            .withColumn("s", F.sum(delay).over(frame)).withColumn("n", F.count(delay).over(frame)))
-    tails = own.filter(F.col(FROM_END) <= back).select("airport", "flight_date", "dep_delay_minutes", FROM_END)
-    earlier = carry_tails(tails, ["airport"], "flight_date", back)
-    carried = earlier.groupBy("airport", "flight_date").agg(
-        *[F.sum(F.when(F.col(CARRY_RANK) <= m, delay)).alias(f"cs{m}") for m in range(1, back + 1)],
-        *[F.count(F.when(F.col(CARRY_RANK) <= m, delay)).alias(f"cn{m}") for m in range(1, back + 1)])
-    joined = own.join(carried, ["airport", "flight_date"], "left")
-    need = F.lit(size) - F.col("i")
-
-    def pick(prefix: str):
-        return F.coalesce(F.element_at(F.array(*[F.col(f"{prefix}{m}") for m in range(1, back + 1)]),
-                                       need.cast("int")), F.lit(0))
-
-    early = F.col("i") < size
-    total = F.coalesce(F.col("s"), F.lit(0.0)) + F.when(early, pick("cs")).otherwise(F.lit(0))
-    count = F.col("n") + F.when(early, pick("cn")).otherwise(F.lit(0))
-    out = joined.withColumn("moving_avg_dep_delay", F.when(count > 0, ratio_half_up(total, count)))
+
+    # Last delays of each airport-day, newest first, then those of the previous days.
+    tails = (own.filter(F.col(FROM_END) <= back)
+             .groupBy("airport", "flight_date")
+             .agg(F.sort_array(F.collect_list(F.struct(F.col(FROM_END).alias("k"), delay.alias("d")))).alias("t"))
+             .select("airport", "flight_date", F.transform("t", lambda x: x["d"]).alias("tail")))
+    earlier_days = Window.partitionBy("airport").orderBy("flight_date").rowsBetween(-back, -1)
+    carried = tails.select(
+        "airport", "flight_date",
+        F.slice(F.flatten(F.reverse(F.collect_list("tail").over(earlier_days))), 1, back).alias("carry"))
+
+    need = (F.lit(size) - F.col("i")).cast("int")
+    first = F.slice(F.col("carry"), F.lit(1), F.greatest(need, F.lit(1)))
+    carry_sum = F.aggregate(first, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    carry_n = F.size(F.filter(first, lambda x: x.isNotNull()))
+    early = (F.col("i") < size) & F.col("carry").isNotNull()
+    total = F.coalesce(F.col("s"), F.lit(0.0)) + F.when(early, carry_sum).otherwise(F.lit(0.0))
+    count = F.col("n") + F.when(early, carry_n).otherwise(F.lit(0))
+    out = (own.join(carried, ["airport", "flight_date"], "left")
+           .withColumn("moving_avg_dep_delay", F.when(count > 0, ratio_half_up(total, count))))
     return out.select("airport", "flight_date", "dep_delay_minutes", "moving_avg_dep_delay")
 
 
