@@ -67,8 +67,8 @@ def warehouse_for(spark: SparkSession, input_dir: str) -> Warehouse:
         wh = _WAREHOUSES.get(key)
         if wh is None:
             root = new_run_dir(spark, "warehouse")
-            store_warehouse(spark, flight_records(spark, input_dir, True), carriers(spark, input_dir), root).collect()
-            wh = open_warehouse(spark, root)
+            counts = store_warehouse(spark, flight_records(spark, input_dir, True), carriers(spark, input_dir), root)
+            wh = open_warehouse(spark, root, {r["table_name"]: r["row_count"] for r in counts.collect()})
             _WAREHOUSES[key] = wh
         return wh
 

@@ -88,12 +88,18 @@ def build_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataFrame
     return stored_row_counts(spark, root)
 
 
-def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Open the six stored tables with their declared schemas."""
+def load_warehouse(spark: SparkSession, root: str, dim_rows: dict[str, int] | None = None) -> Warehouse:
+    """Open the six stored tables with their declared schemas.
+
+    ``dim_rows`` (dimension row counts, as reported by the build) saves
+    counting the dimensions again.
+    """
     tables = {
         name: spark.read.schema(schema).parquet(table_path(root, name))
         for name, schema in schemas.WAREHOUSE_SCHEMAS.items()
     }
+    if dim_rows is not None:
+        return Warehouse(tables=tables, dim_rows=dict(dim_rows), root=root)
     counts = None
     for name in schemas.DIMENSION_TABLES:
         c = tables[name].agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
