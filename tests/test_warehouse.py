@@ -84,3 +84,10 @@ def test_clean_fact_laws(spark):
     assert clean.filter(F.col("status") == "cancelled").count() == 0
     dropped = wh.fact.na.drop(subset=CLEAN_REQUIRED).count()
     assert clean.count() == dropped
+
+
+def test_append_job_counts_equal_full_build(spark):
+    src = data_dir("sf0.001")
+    appended = {r["table_name"]: r["row_count"] for r in jobs.append_year_to_warehouse(spark, src).collect()}
+    full = {r["table_name"]: r["row_count"] for r in jobs.build_warehouse(spark, src).collect()}
+    assert appended == full
