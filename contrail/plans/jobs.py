@@ -309,3 +309,5 @@ def late_arrival_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def correction_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per flight month, flights the revision feed updates or deletes, and revisions matching nothing."""
     return correction_counts(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
+airport_departure_peaks = _report(reports.airport_departure_peaks)
+tail_daily_utilisation = _report(reports.tail_daily_utilisation)

@@ -568,3 +568,30 @@ def route_delay_ranking(wh: Warehouse, min_flights: int = 20) -> DataFrame:
                        F.when(F.col("n") > 0, ratio_half_up("s", "n")).alias("avg_arr_delay"),
                        percent_half_up("late", "flights").alias("delayed_pct"))
             .orderBy(F.col("avg_arr_delay").desc_nulls_last(), "origin", "dest"))
+
+
+def airport_departure_peaks(wh: Warehouse) -> DataFrame:
+    """Departures per origin airport and departure hour, to show hub congestion windows.
+
+    Flights without a valid departure time are left out; hour 24 is its own row.
+    """
+    per = (wh.fact.filter(F.col("departure_time_id").isNotNull())
+           .groupBy("origin_airport_id", "departure_time_id").agg(F.count(F.lit(1)).alias("n")))
+    out = (per.join(_dep_times(wh, "hour"), "departure_time_id")
+           .join(_airports(wh, "origin"), "origin_airport_id")
+           .groupBy(F.col("origin").alias("airport"), "hour").agg(F.sum("n").alias("departures")))
+    return out.orderBy("airport", "hour")
+
+
+def tail_daily_utilisation(wh: Warehouse) -> DataFrame:
+    """Flights and block minutes (sum of actual elapsed time) per aircraft and day.
+
+    Tail numbers compare as stored; flights without a tail or a valid date
+    are left out.  block_minutes is null when no flight of the day has an
+    actual elapsed time.
+    """
+    per = (wh.fact.filter(F.col("tail_number").isNotNull() & F.col("date_id").isNotNull())
+           .groupBy("tail_number", "date_id")
+           .agg(F.count(F.lit(1)).alias("flights"), F.sum("actual_elapsed_time").alias("block_minutes")))
+    out = per.join(_dates(wh, "flight_date"), "date_id")
+    return out.select("tail_number", "flight_date", "flights", "block_minutes").orderBy("tail_number", "flight_date")
