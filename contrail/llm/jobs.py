@@ -9,12 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contrail.llm.chaining import fuzzy_passages
+from contrail.llm.lattice import vector_groups
 from contrail.llm.line_cleaning import clean_lines
 from contrail.llm.mixing import mix_sources
 from contrail.llm.packing import pack_documents
 from contrail.llm.personal_data import find_personal_data
+from contrail.llm.pitman_yor import score_documents
+from contrail.llm.shards import write_training_order
 from contrail.llm.simhash import simhash_groups
+from contrail.llm.suffixes import repeated_passages
+from contrail.session import new_run_dir
 
 
 def documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,3 +57,28 @@ def mix_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens."""
     return pack_documents(documents(spark, input_dir), tokenizer_path())
+
+
+def group_similar_vectors(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and its group."""
+    return vector_groups(spark.read.parquet(f"{input_dir}/embeddings.parquet"))
+
+
+def score_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's probability under a language model learnt from four fifths of the corpus."""
+    return score_documents(documents(spark, input_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def find_repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Passages of 50 words or more that two documents share word for word."""
+    return repeated_passages(documents(spark, input_dir))
+
+
+def find_fuzzy_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Passages that nearly equal one in another document."""
+    return fuzzy_passages(documents(spark, input_dir))
+
+
+def write_shuffled_shards(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write all documents as token shards in a keyed random order; where each sequence lies."""
+    return write_training_order(documents(spark, input_dir), tokenizer_path(), new_run_dir(spark, "shards"))
