@@ -77,7 +77,9 @@ def clean_lines(docs: DataFrame, max_lost_share: float = MAX_LOST_SHARE) -> Data
         F.aggregate("lines", F.lit(0), lambda a, x: a + (x["words"] > 0).cast("int")).alias("n_lines"),
         F.size(F.array_distinct(full_lines)).alias("n_distinct_lines"),
         _covered(F.col("repeated")).alias("n_repeat_words"),
-        F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + F.when(x["fails"], x["words"]).otherwise(0)).alias("lost"))
+        # Always true.  Spark moves no filter below a row number, and so doesn't repeat
+        # all of the above inside a filter on the verdict.
+        F.when(F.monotonically_increasing_id() >= 0, F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + F.when(x["fails"], x["words"]).otherwise(0))).alias("lost"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     clean = F.when(F.col("lost") == 0, F.col("row.text")).otherwise(
         F.array_join(F.transform(F.filter("lines", lambda x: ~x["fails"]), lambda x: x["line"]), "\n"))
