@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import parse_flight_date
 from contrail.sources.schemas import CORRECTED_COLUMNS, FLIGHT_KEY
 
 
@@ -59,7 +60,7 @@ def correction_impact(records: DataFrame, corrections: DataFrame) -> DataFrame:
     wins = winning_revisions(corrections)
     present = records.select(*FLIGHT_KEY).distinct().withColumn("_present", F.lit(True))
     tagged = wins.join(present, FLIGHT_KEY, "left")
-    month = F.substring("FlightDate", 1, 7)
+    month = F.date_format(parse_flight_date(F.col("FlightDate")), "yyyy-MM")
     return (tagged.groupBy(month.alias("flight_month")).agg(
         F.count_if(F.col("_present") & (F.col("action") == "update")).alias("updated"),
         F.count_if(F.col("_present") & (F.col("action") == "delete")).alias("deleted"),

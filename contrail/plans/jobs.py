@@ -266,9 +266,16 @@ def cleaning_null_report(spark: SparkSession, input_dir: str) -> DataFrame:
 # ------------------------------------------------------- quality and merges
 
 def validate_flight_records(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Quarantine: one row per raw record and format rule it breaks."""
-    _, quarantine = split_valid(flight_records(spark, input_dir))
-    return quarantine
+    """Store passing records and quarantine apart; the quarantine has a row per record and rule it breaks."""
+    passing, quarantine = split_valid(flight_records(spark, input_dir))
+    root = new_run_dir(spark, "validated")
+    write_table(passing, f"{root}/passing")
+    write_table(quarantine, f"{root}/quarantine")
+    return spark.read.schema(quarantine.schema).parquet(f"{root}/quarantine")
+
+
+def diverted_flights_by_airport(spark: SparkSession, input_dir: str) -> DataFrame:
+    return reports.diverted_flights_by_airport(flight_records(spark, input_dir))
 
 
 def warehouse_integrity_checks(spark: SparkSession, input_dir: str) -> DataFrame:

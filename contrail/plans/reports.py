@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import (
+    parse_flight_date,
     REPORT_EVENING_END,
     percent_half_up,
     period_of_day,
@@ -283,9 +284,9 @@ def night_on_time_by_hour(wh: Warehouse, start: int = 21, end: int = 3) -> DataF
             .orderBy("hour"))
 
 
-def _weekend_counts(wh: Warehouse) -> DataFrame:
+def _weekend_counts(wh: Warehouse, year: int | None = None) -> DataFrame:
     """Weekend flights per (operating airline name, year, month); null names form one group."""
-    per = (wh.fact.filter(F.col("date_id").isNotNull())
+    per = (wh.fact.filter(F.col("date_id").isNotNull() if year is None else _in_year(year))
            .groupBy("date_id", "operating_airline_id").agg(F.count(F.lit(1)).alias("n")))
     weekend = wh.dim("dim_date").filter(F.col("is_weekend")).select("date_id", "year", "month")
     names = wh.dim("dim_operating_airline").select("operating_airline_id", "airline_name")
@@ -309,7 +310,7 @@ def weekend_flight_totals(wh: Warehouse) -> DataFrame:
 
 def top_weekend_airlines(wh: Warehouse, year: int = 2019, k: int = 10) -> DataFrame:
     """The k airline names with most weekend flights in one year (empty months count 0)."""
-    out = (_weekend_counts(wh).filter(F.col("year") == year)
+    out = (_weekend_counts(wh, year)
            .groupBy("airline_name", "year").agg(F.sum("n").alias("total_weekend_flights")))
     return out.orderBy(F.col("total_weekend_flights").desc(), _nulls_last_name()).limit(k)
 
@@ -320,9 +321,8 @@ def avg_duration_by_period(wh: Warehouse) -> DataFrame:
     per_time = wh.fact.groupBy("departure_time_id").agg(F.sum(dur).alias("s"), F.count(dur).alias("n"))
     out = (per_time.join(_dep_times(wh, "hour"), "departure_time_id", "left")
            .withColumn("period", period_of_day(F.col("hour"), REPORT_EVENING_END))
-           .groupBy("period").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
-           .filter(F.col("n") > 0))
-    return out.select("period", (F.col("s") / F.col("n")).alias("avg_air_time"))
+           .groupBy("period").agg(F.sum("s").alias("s"), F.sum("n").alias("n")))
+    return out.select("period", F.try_divide("s", "n").alias("avg_air_time"))
 
 
 def cancel_rate_by_state(wh: Warehouse) -> DataFrame:
@@ -595,3 +595,11 @@ def tail_daily_utilisation(wh: Warehouse) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("flights"), F.sum("actual_elapsed_time").alias("block_minutes")))
     out = per.join(_dates(wh, "flight_date"), "date_id")
     return out.select("tail_number", "flight_date", "flights", "block_minutes").orderBy("tail_number", "flight_date")
+
+
+def diverted_flights_by_airport(flights: DataFrame) -> DataFrame:
+    """Flights and diverted flights per origin airport and month, from raw records with a valid date."""
+    day = parse_flight_date(F.col("FlightDate"))
+    out = flights.filter(day.isNotNull()).groupBy(F.col("Origin").alias("origin"), F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.count("*").alias("flights"), F.count_if("Diverted").alias("diverted_flights"))
+    return out.withColumn("diverted_pct", 100 * F.col("diverted_flights") / F.col("flights"))

@@ -29,14 +29,18 @@ def table_path(root: str, name: str) -> str:
 def read_flight_records(spark: SparkSession, path: str, with_record_ref: bool = False) -> DataFrame:
     """Raw flight records with the declared schema.
 
-    With ``with_record_ref`` the result carries ``record_ref``, taken from the
-    Parquet file path and row index, which identifies a record without a
-    shuffle and survives any re-partitioning of the read.
+    With ``with_record_ref`` the result carries ``record_ref``, made of the
+    record's content and its number among identical copies.  So it stays the
+    same when the files are moved, split or rewritten.  Copies are counted by a
+    grouping, which combines them before the shuffle.
     """
     df = spark.read.schema(schemas.FLIGHT_RECORDS).parquet(path)
     if with_record_ref:
-        ref = F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
-        df = df.select(*schemas.FLIGHT_RECORDS.fieldNames(), ref.alias(RECORD_REF))
+        columns = schemas.FLIGHT_RECORDS.fieldNames()
+        numbered = df.groupBy(*columns).agg(F.count("*").alias("copies")).select(
+            *columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
+        ref = F.concat_ws("#", F.xxhash64(*columns), F.xxhash64(F.lit(RECORD_REF), *columns), "copy")
+        df = numbered.select(*columns, ref.alias(RECORD_REF))
     return df
 
 
@@ -52,18 +56,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """Read CSV with a header.
 
     With a schema, every column is read as text and then cast by header name,
-    so files whose columns come in another order still line up.  Without one
+    so files whose columns come in another order still line up.  A missing
+    column raises an error; a value that does not fit becomes null.  Without one
     the types are inferred, which costs an extra pass.
     """
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     raw = reader.csv(path)
-    present = set(raw.columns)
-    return raw.select(*[
-        (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in schema.fields
-    ])
+    if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_yearly_flights(spark: SparkSession, paths: Iterable[str],

@@ -109,11 +109,11 @@ def load_warehouse(spark: SparkSession, root: str, dim_rows: dict[str, int] | No
 
 
 def warehouse_schema_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """One row per column of each table: name, 1-based position and simple type name."""
+    """One row per column of each table, as stored: name, 1-based position and simple type name."""
     rows = [
         (name, f.name, i + 1, f.dataType.simpleString())
         for name in schemas.WAREHOUSE_TABLES
-        for i, f in enumerate(wh[name].schema.fields)
+        for i, f in enumerate(spark.read.parquet(table_path(wh.root, name)).schema.fields)
     ]
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string")
 

@@ -1,6 +1,3 @@
-import datetime
-import math
-import os
 import sys
 import tempfile
 from pathlib import Path
@@ -12,11 +9,6 @@ if str(REPO) not in sys.path:
     sys.path.insert(0, str(REPO))
 
 
-def data_dir(name: str) -> str:
-    """A folder of input tables (``sf0.001``, ``sf0.01``, ``odd``) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession
@@ -31,48 +23,3 @@ def spark():
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-test-"))
     yield s
-
-
-def duck(folder: str):
-    """DuckDB connection with the raw tables of a folder as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in ["flight_records", "flight_corrections", "carriers"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, datetime.datetime):
-        return v.replace(tzinfo=None)
-    try:
-        from decimal import Decimal
-        if isinstance(v, Decimal):
-            return float(v)
-    except ImportError:
-        pass
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def same_rows(actual, expected, rel=1e-9):
-    """Compare two lists of row tuples as multisets, doubles within a relative tolerance."""
-    a = sorted((tuple(_norm(v) for v in r) for r in actual), key=_key)
-    b = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
-    if len(a) != len(b):
-        return False, f"{len(a)} rows vs {len(b)}"
-    for x, y in zip(a, b):
-        for p, q in zip(x, y):
-            if isinstance(p, float) and isinstance(q, float):
-                if abs(p - q) > rel * max(1.0, abs(q)):
-                    return False, f"{x} vs {y}"
-            elif p != q:
-                return False, f"{x} vs {y}"
-    return True, ""

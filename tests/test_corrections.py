@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from contrail.operators.corrections import apply_corrections
 from contrail.plans import jobs
 from contrail.sources import schemas

@@ -5,7 +5,7 @@ import math
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from contrail.ml import features as fx
 from contrail.ml import jobs as model_jobs
 from contrail.ml import metrics

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from contrail.plans import jobs
 
 REPORTS = ["monthly_delay_share", "tail_delay_change", "moving_avg_dep_delay", "top_routes",

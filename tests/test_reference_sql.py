@@ -6,7 +6,7 @@ repeated keys, where the edge cases live.
 
 import pytest
 
-from conftest import data_dir, duck, same_rows
+from table_checks import data_dir, duck, same_rows
 from contrail.ml import jobs as model_jobs
 from contrail.plans import jobs
 from contrail.plans.reference import reference_sql, reference_sql_names

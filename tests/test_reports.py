@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir, same_rows
+from table_checks import data_dir, same_rows
 from contrail.plans import jobs
 
 
@@ -49,3 +49,24 @@ def test_top_delayed_ranks(spark):
         ordered = sorted(rows, key=lambda r: r["rn"])
         delays = [r["arr_delay_minutes"] for r in ordered]
         assert delays == sorted(delays, reverse=True)
+
+
+def test_diverted_flights_cover_every_valid_date(spark):
+    from contrail.functions.columns import parse_flight_date
+    from contrail.plans import jobs
+    from pyspark.sql import functions as F
+
+    rows = jobs.diverted_flights_by_airport(spark, data_dir("odd")).collect()
+    raw = jobs.flight_records(spark, data_dir("odd")).filter(parse_flight_date(F.col("FlightDate")).isNotNull())
+    assert sum(r["flights"] for r in rows) == raw.count()
+    assert sum(r["diverted_flights"] for r in rows) == raw.filter("Diverted").count()
+
+
+def test_record_ids_do_not_depend_on_files(spark, tmp_path):
+    from contrail.sources.readers import read_flight_records, table_path
+
+    source = table_path(data_dir("sf0.001"), "flight_records")
+    moved = str(tmp_path / "moved.parquet")
+    spark.read.parquet(source).repartition(3).write.parquet(moved)
+    ids = [sorted(r[0] for r in read_flight_records(spark, p, True).select("record_ref").collect()) for p in (source, moved)]
+    assert ids[0] == ids[1] and len(set(ids[0])) == len(ids[0])

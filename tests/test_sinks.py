@@ -26,7 +26,7 @@ def test_csv_round_trip(spark):
 
 
 def test_export_job_counts_rows(spark):
-    from conftest import data_dir
+    from table_checks import data_dir
     from contrail.plans import jobs
 
     n = jobs.export_table_csv(spark, data_dir("sf0.001")).collect()[0]["row_count"]

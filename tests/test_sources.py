@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from contrail.operators.quality import split_valid, with_broken_rules
 from contrail.plans import jobs
 from contrail.session import shared_dir

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from contrail.functions.columns import parse_flight_date
 from contrail.operators.quality import assert_integrity, integrity_checks
 from contrail.plans import jobs

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import same_rows
+from table_checks import same_rows
 from contrail.operators.windows import CARRIED, carried_order, carry_previous_rows, order_columns
 
 
