@@ -35,8 +35,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []
-            texts = batch.column("text").to_pylist()
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 data = memoryview(ids + end)
                 n = len(data) // 4
                 cuts = [0, *range(n % sequence_tokens or sequence_tokens, n + 1, sequence_tokens)] if n > sequence_tokens else [0, n]

@@ -66,7 +66,7 @@ def sequences(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUE
         encoder, pack = WordEncoder(tokenizer.value, "<u2"), zstandard.ZstdCompressor(level=3)
         end = END_ID.to_bytes(2, "little")
         for batch in batches:
-            texts = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
+            texts = [ids + end for ids in encoder.encode(batch.column("text"))]
             ends = np.cumsum([len(x) for x in texts])
             data, doc_ids = b"".join(texts), batch.column("doc_id").to_numpy()
             rows = []

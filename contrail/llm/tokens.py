@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # A byte-level split may join white space across a blank that follows white space.
 RUN_OF_SPACE = re.compile(r"\s\s")
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 100_000
 
 
 class WordEncoder:
@@ -33,11 +35,10 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each text."""
-        out: list[bytes] = []
-        for first in range(0, len(texts), 500):
-            part = texts[first:first + 500]
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The packed ids of each text, made a few hundred texts at a time."""
+        for first in range(0, len(texts), 200):
+            part = texts.slice(first, 200).to_pylist()
             if len(self.known) > MEMORY_WORDS:
                 self.known.clear()
             words = [None if RUN_OF_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in part]
@@ -45,5 +46,4 @@ class WordEncoder:
             self.known.update(zip(new, self._ids(new)))
             get = self.known.__getitem__
             whole = iter(self._ids([t for t, x in zip(part, words) if x is None]))
-            out += [b"".join(map(get, x)) if x is not None else next(whole) for x in words]
-        return out
+            yield from (b"".join(map(get, x)) if x is not None else next(whole) for x in words)
