@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.shared import store
-from contrail.llm.tokens import WordEncoder
+from contrail.llm.tokens import WordEncoder, shared_encoder
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -31,7 +31,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE
     tokenizer = docs.sparkSession.sparkContext.broadcast(WordEncoder.read(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = shared_encoder(tokenizer.value, "<u4")
         end = END_ID.to_bytes(4, "little")
         for batch in batches:
             rows = []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.shared import store
-from contrail.llm.tokens import WordEncoder
+from contrail.llm.tokens import WordEncoder, shared_encoder
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
@@ -63,7 +63,7 @@ def sequences(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUE
     stride = 2 * sequence_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = WordEncoder(tokenizer.value, "<u2"), zstandard.ZstdCompressor(level=3)
+        encoder, pack = shared_encoder(tokenizer.value, "<u2"), zstandard.ZstdCompressor(level=3)
         end = END_ID.to_bytes(2, "little")
         for batch in batches:
             texts = [ids + end for ids in encoder.encode(batch.column("text"))]

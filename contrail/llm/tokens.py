@@ -4,22 +4,35 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-# A byte-level split may join white space across a blank that follows white space.
+# White space that follows white space may belong to the same unit, and so may a
+# full stop or comma that follows a sign or a blank.
 RUN_OF_SPACE = re.compile(r"\s\s")
-MEMORY_WORDS = 100_000
+RUN_OF_SIGNS = re.compile(r"[\W_][.,]")
+MEMORY_WORDS = 200_000
+
+
+def split_units(text: str) -> list[str] | None:
+    """Parts that a byte-level tokenizer encodes independently; None if white space comes in runs."""
+    if "\0" in text or RUN_OF_SPACE.search(text):
+        return None
+    if not RUN_OF_SIGNS.search(text):
+        text = text.replace(".", "\0.").replace(",", "\0,")
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the words it has met.
 
     A blank between two other characters always starts a new unit in
-    byte-level tokenizers, so a text's ids are those of its words, each with
-    the blank before it.  Texts with runs of white space are encoded whole.
+    byte-level tokenizers, and so does a line break or a sign after a letter.
+    So a text's ids are those of its words, each with the blank before it.
+    Texts with runs of white space are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str = "<u4"):
@@ -39,11 +52,18 @@ class WordEncoder:
         """The packed ids of each text, made a few hundred texts at a time."""
         for first in range(0, len(texts), 200):
             part = texts.slice(first, 200).to_pylist()
-            if len(self.known) > MEMORY_WORDS:
-                self.known.clear()
-            words = [None if RUN_OF_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t else None for t in part]
+            words = [split_units(t) for t in part]
             new = list({w for x in words if x for w in x} - self.known.keys())
             self.known.update(zip(new, self._ids(new)))
             get = self.known.__getitem__
             whole = iter(self._ids([t for t, x in zip(part, words) if x is None]))
             yield from (b"".join(map(get, x)) if x is not None else next(whole) for x in words)
+            if len(self.known) > MEMORY_WORDS:  # what came first is most of what comes often
+                for word in new:
+                    del self.known[word]
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str, dtype: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs, so that words stay known."""
+    return WordEncoder(tokenizer_json, dtype)
