@@ -31,7 +31,7 @@ UNKNOWN_TAIL = "UNKNOWN"
 
 
 def flight_id(record_ref: str = RECORD_REF):
-    """Fact id of a record: MD5 of its stored position, so identical records get distinct ids."""
+    """Fact id of a record: MD5 of its content and its number among identical copies, so those get distinct ids."""
     return hashed_key("flight", F.col(record_ref))
 
 

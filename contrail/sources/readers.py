@@ -15,8 +15,7 @@ from pyspark.sql import types as T
 
 from contrail.sources import schemas
 
-# Column added by ``read_flight_records(with_record_ref=True)``: the stored
-# position of a record (file path and row index), stable across runs and
+# Identifies a record by content and copy number, stable across runs, files and
 # partitionings, and distinct even for identical records.
 RECORD_REF = "record_ref"
 
