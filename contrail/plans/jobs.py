@@ -1,7 +1,7 @@
 """Runnable jobs: one function per query, each taking ``(spark, input_dir)``.
 
 ``input_dir`` holds the raw tables as ``flight_records.parquet``,
-``flight_corrections.parquet`` and ``carriers.parquet``.  Report jobs run on
+``flight_corrections.parquet``, ``delay_causes.parquet`` and ``carriers.parquet``.  Report jobs run on
 the stored star schema; it is built once per Spark application and input
 folder into the session's shared work folder (``spark.checkpoint.dir``) and
 reused by later jobs, the way a warehouse is loaded once and queried many
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import parse_flight_date
-from contrail.operators import profiling
+from contrail.operators import journeys, profiling, versions
 from contrail.operators.corrections import apply_corrections
 from contrail.operators.corrections import correction_impact as correction_counts
 from contrail.operators.dimensions import (
@@ -316,5 +316,44 @@ def late_arrival_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def correction_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per flight month, flights the revision feed updates or deletes, and revisions matching nothing."""
     return correction_counts(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
+
+
 airport_departure_peaks = _report(reports.airport_departure_peaks)
 tail_daily_utilisation = _report(reports.tail_daily_utilisation)
+
+
+# ---------------------------------------------------- flights across records
+
+def delay_cause_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delay minutes per operating carrier, year and cause."""
+    causes = spark.read.parquet(table_path(input_dir, "delay_causes"))
+    return journeys.delay_cause_breakdown(causes, flight_records(spark, input_dir))
+
+
+def knock_on_delays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delays that aircraft carry into their next flights of the day."""
+    return journeys.knock_on_delays(flight_records(spark, input_dir))
+
+
+def one_stop_connections(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where passengers can change planes on the same day, per pair of airports."""
+    return journeys.one_stop_connections(flight_records(spark, input_dir))
+
+
+def route_block_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Scheduled and real gate-to-gate times per route and operating carrier."""
+    return journeys.route_block_times(flight_records(spark, input_dir))
+
+
+def flight_revision_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of each flight with the time span in which it held."""
+    return versions.flight_revision_history(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
+
+
+def publish_clean_flights(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store one clean row per flight, and apart from them the records without a readable date; the clean table."""
+    clean, quarantine = versions.clean_flights(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
+    root = new_run_dir(spark, "published")
+    write_table(quarantine, f"{root}/quarantine")
+    write_table(clean, f"{root}/flights")
+    return spark.read.schema(clean.schema).parquet(f"{root}/flights")

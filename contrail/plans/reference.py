@@ -1,8 +1,8 @@
 """Reference SQL of the deterministic jobs, for checking them against DuckDB.
 
 Each ``sql/<job>.sql`` file states the job's result in DuckDB SQL over the raw
-tables, registered as views named ``flight_records``, ``flight_corrections``
-and ``carriers``.
+tables, registered as views named ``flight_records``, ``flight_corrections``,
+``carriers`` and ``delay_causes``.
 """
 
 from __future__ import annotations

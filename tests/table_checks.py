@@ -16,7 +16,7 @@ def duck(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ["flight_records", "flight_corrections", "carriers"]:
+    for t in ["flight_records", "flight_corrections", "carriers", "delay_causes"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
