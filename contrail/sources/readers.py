@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.sources import schemas
+from contrail.sources.sinks import CSV_READ_OPTIONS, restore_empty
 
 # Identifies a record by content and copy number, stable across runs, files and
 # partitionings, and distinct even for identical records.
@@ -56,16 +57,17 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With a schema, every column is read as text and then cast by header name,
     so files whose columns come in another order still line up.  A missing
-    column raises an error; a value that does not fit becomes null.  Without one
-    the types are inferred, which costs an extra pass.
+    column raises an error; a value that does not fit becomes null.  Text stays
+    as it is, outer blanks included, and a quoted empty field is an empty text.
+    Without a schema the types are inferred, which costs an extra pass.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
+        return spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=True)
+    raw = spark.read.options(**CSV_READ_OPTIONS | {"mode": "PERMISSIVE"}).csv(path)
     if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return raw.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return raw.select(*[restore_empty(f.name) if isinstance(f.dataType, T.StringType)
+                        else F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_yearly_flights(spark: SparkSession, paths: Iterable[str],

@@ -9,7 +9,7 @@ some MLlib model transforms, so it is avoided.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,6 +50,11 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+def restore_empty(name: str) -> Column:
+    """A text column read with ``CSV_READ_OPTIONS``, its marked fields turned back into empty strings."""
+    return F.when(F.col(f"`{name}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{name}`")).alias(name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a folder written by ``write_csv`` with its declared schema.
 
@@ -57,7 +62,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     raw = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
     return raw.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        restore_empty(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ])

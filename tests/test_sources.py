@@ -2,7 +2,9 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from table_checks import data_dir
 from contrail.operators.quality import split_valid, with_broken_rules
@@ -10,6 +12,7 @@ from contrail.plans import jobs
 from contrail.session import shared_dir
 from contrail.sources import schemas
 from contrail.sources.readers import csv_scan, read_yearly_flights
+from contrail.sources.sinks import write_csv
 
 
 def test_yearly_files_align_by_name(spark):
@@ -66,3 +69,20 @@ def test_warehouse_from_yearly_csv_files(spark):
     assert counts["fact_flight"] == records.filter(year.isin("2018", "2019")).count()
     wh = load_warehouse(spark, f"{base}/wh")
     assert wh.fact.select("flight_id").distinct().count() == counts["fact_flight"]
+
+
+def test_delivered_text_and_numbers_survive(spark):
+    # Texts made up for the test: everything that CSV quoting has to protect.
+    texts = ['say "no"', "a,b", "two\nlines", "two\r\nlines", "back\\slash", "\\", " outer blanks ", "", None, "Zürich", "NA", '"']
+    base = f"{shared_dir(spark)}/texts-{uuid.uuid4().hex[:8]}"
+    rows = spark.createDataFrame([(t, str(i)) for i, t in enumerate(texts)] + [("bad number", "NA")], "t string, n string")
+    write_csv(rows.select("n", "t"), base)
+    got = csv_scan(spark, base, T.StructType().add("t", "string").add("n", "integer"))
+    assert {(r["n"], r["t"]) for r in got.collect()} == {*enumerate(texts), (None, "bad number")}
+
+
+def test_missing_column_is_named(spark):
+    base = f"{shared_dir(spark)}/short-{uuid.uuid4().hex[:8]}"
+    write_csv(spark.range(3), base)
+    with pytest.raises(ValueError, match="Tail_Number"):
+        csv_scan(spark, base, schemas.FLIGHT_RECORDS)
