@@ -3,7 +3,7 @@
 Layout under a root folder: one Parquet table per name in
 ``schemas.WAREHOUSE_TABLES`` plus ``dimension_members``, the member counts
 from which all five dimensions are derived in one scan of the records (kept
-so that an incremental load can merge new records, including each airport's
+per load, so that an incremental load can merge new records, including each airport's
 commonest spelling, without rereading old ones).
 
 The fact is written sorted by ``date_id`` within each task, so the row groups
@@ -57,7 +57,8 @@ class Warehouse:
 
 
 def _members(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(dims.MEMBERS_SCHEMA).parquet(table_path(root, MEMBERS))
+    """Member counts over all loads."""
+    return dims.merge_members(spark.read.schema(dims.MEMBERS_SCHEMA).parquet(table_path(root, MEMBERS)).drop("load"))
 
 
 def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +82,8 @@ def build_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataFrame
     overwrite mode and all ids are derived from the data, so a rerun, also
     after a stop part-way, leaves identical tables.
     """
-    write_table(dims.dimension_members(flights), table_path(root, MEMBERS))
+    first_load = dims.dimension_members(flights).withColumn("load", F.lit("first"))
+    first_load.write.partitionBy("load").mode("overwrite").parquet(table_path(root, MEMBERS))
     for name, df in dims.dimensions_from_members(_members(spark, root), carriers).items():
         write_table(df, table_path(root, name))
     write_table(fact_flight(flights).sortWithinPartitions("date_id"), table_path(root, "fact_flight"))
@@ -125,7 +127,9 @@ def append_to_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataF
     the same batch twice changes nothing.  New dimension members are appended
     with their derived ids; existing ids never change.  Airport attributes are
     recomputed from the merged spelling counts so that they equal a full
-    rebuild.  The fact is appended last, after every member it refers to.
+    rebuild.  The fact is appended last, after every member it refers to.  The
+    counts of a load are kept under a name made from its flights, so appending
+    the batch again after a stop part-way replaces them and counts nothing twice.
     """
     wh = load_warehouse(spark, root)
     incoming = fact_flight(flights).select("flight_id", "date_id")
@@ -142,10 +146,12 @@ def append_to_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataF
              .drop("flight_id")
              .checkpoint(eager=True))
 
-    merged = dims.merge_members(_members(spark, root), dims.dimension_members(fresh)).checkpoint(eager=True)
-    write_table(merged, table_path(root, MEMBERS))
+    load = fresh.select(F.xxhash64("record_ref").cast("decimal(38,0)").alias("h")).agg(F.count("*").alias("n"), F.sum("h").alias("h")).first()
+    if load["n"] == 0:
+        return stored_row_counts(spark, root)
+    write_table(dims.dimension_members(fresh), f"{table_path(root, MEMBERS)}/load={load['n']}_{load['h']}")
     frames = dims.dimensions_from_members(_members(spark, root), carriers)
-    write_table(frames["dim_airport"].checkpoint(eager=True), table_path(root, "dim_airport"))
+    write_table(frames["dim_airport"], table_path(root, "dim_airport"))
     for name in ["dim_marketing_airline", "dim_operating_airline", "dim_date", "dim_time"]:
         id_col = schemas.DIMENSION_KEYS[name][0]
         members = frames[name].join(wh[name].select(id_col), id_col, "left_anti")

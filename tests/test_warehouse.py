@@ -2,6 +2,7 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
@@ -9,7 +10,7 @@ from contrail.functions.columns import parse_flight_date
 from contrail.operators.quality import assert_integrity, integrity_checks
 from contrail.plans import jobs
 from contrail.session import shared_dir
-from contrail.sources import schemas
+from contrail.sources import schemas, warehouse
 from contrail.sources.warehouse import append_to_warehouse, build_warehouse, load_warehouse
 
 
@@ -67,6 +68,32 @@ def test_append_equals_full_build(spark):
     assert all(after[k] == v for k, v in before.items())
 
 
+def test_append_survives_stops_between_writes(spark, monkeypatch):
+    flights, carriers = _inputs(spark, "sf0.001")
+    is_new = F.coalesce(F.year(parse_flight_date(F.col("FlightDate"))) == 2022, F.lit(False))
+    full, inc = _fresh(spark, "full"), _fresh(spark, "stopped")
+    build_warehouse(spark, flights, carriers, full).collect()
+    build_warehouse(spark, flights.filter(~is_new), carriers, inc).collect()
+    write = warehouse.write_table
+    for allowed in (1, 2, 4, 6):
+        left = iter(range(allowed))
+
+        def stopping(*args, **kwargs):
+            if next(left, None) is None:
+                raise InterruptedError
+            write(*args, **kwargs)
+
+        monkeypatch.setattr(warehouse, "write_table", stopping)
+        with pytest.raises(InterruptedError):
+            append_to_warehouse(spark, flights.filter(is_new), carriers, inc)
+    monkeypatch.setattr(warehouse, "write_table", write)
+    append_to_warehouse(spark, flights.filter(is_new), carriers, inc).collect()
+    a, b = load_warehouse(spark, full), load_warehouse(spark, inc)
+    for name in schemas.WAREHOUSE_TABLES:
+        assert sorted(map(tuple, a[name].collect()), key=str) == sorted(map(tuple, b[name].collect()), key=str), name
+    assert sorted(warehouse._members(spark, full).collect(), key=str) == sorted(warehouse._members(spark, inc).collect(), key=str)
+
+
 def test_schema_report(spark):
     rows = jobs.load_warehouse(spark, data_dir("sf0.001")).collect()
     fact = [r for r in rows if r["table_name"] == "fact_flight"]
