@@ -39,15 +39,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with ``df`` as CSV with a header.
 
-    Every part file is kept.  ``single_file`` funnels the write through one
-    task and is meant for small exports only.  Count the rows with
-    ``read_csv(...).count()``.
+    Every part file is kept.  Count the rows with ``read_csv(...).count()``.
     """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def restore_empty(name: str) -> Column:
