@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from contrail.ml import features as fx
 from contrail.ml import metrics
 from contrail.ml import models as ml
-from contrail.plans.jobs import warehouse_for
+from contrail.ml.forecast import forecast_late_departures
+from contrail.plans.jobs import flight_records, warehouse_for
 from contrail.session import new_run_dir
 from contrail.sources.sinks import write_table
 
@@ -187,3 +188,8 @@ def delay_models_perceptron_and_boosting(spark: SparkSession, input_dir: str) ->
 
 def delay_models_logistic_and_tree(spark: SparkSession, input_dir: str) -> DataFrame:
     return _run_models(spark, input_dir, "full", [LOGISTIC, TREE])
+
+
+def forecast_next_year_delays(spark: SparkSession, input_dir: str, year: int = 2022) -> DataFrame:
+    """How likely each flight of ``year`` is to leave over 15 minutes late, from earlier years' flights."""
+    return forecast_late_departures(flight_records(spark, input_dir), year)
