@@ -55,34 +55,40 @@ def unit_vectors(column: pd.Series) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def compare(group: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """For each member of a cell's block: how many vectors it links to, and another member that it is joined to.
+def compare(frame: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
+    """For each member of each cell's block: how many vectors it links to, and another member that it is joined to.
 
-    Members of the block's first part meet those of its second, or each other
-    where there is one part.  A pair that shares several cells counts in the
-    first of them only.
+    ``frame`` holds whole blocks, one after the other.  Members of a block's
+    first part meet those of its second, or each other where there is one
+    part.  A pair that shares several cells counts in the first of them only.
     """
-    own, cell = group["own"].to_numpy(), group["cell"].iloc[0]
-    low, high = group["low"].iloc[0], group["high"].iloc[0]
-    vectors, cells, copies = unit_vectors(group["vector"]), np.stack(group["cells"].to_list()), group["copies"].to_numpy()
-    left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-    near = vectors[left] @ vectors[right].T >= min_cosine
-    if low == high:
-        near = np.triu(near, 1)
-    a, b = np.nonzero(near)
-    a, b = left[a], right[b]
-    place = int(np.flatnonzero(cells[0] == cell)[0])
-    first = np.ones(len(a), bool)
-    for earlier in range(place):
-        first &= cells[a, earlier] != cells[b, earlier]
-    linked = np.bincount(a[first], copies[b[first]], len(own)) + np.bincount(b[first], copies[a[first]], len(own))
-    label = np.arange(len(own))
-    while (label[a] != label[b]).any():
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-    ids = group["id"].to_numpy()
-    keep = (linked > 0) | (label != np.arange(len(own)))
-    return pd.DataFrame({"id": ids[keep], "linked": linked[keep].astype(np.int64), "joined": ids[label[keep]]})
+    cell, low, high, own, ids, copies = (frame[c].to_numpy() for c in ("cell", "low", "high", "own", "id", "copies"))
+    vectors, cells = unit_vectors(frame["vector"]), np.stack(frame["cells"].to_list())
+    place = (cells == cell[:, None]).argmax(1)
+    linked, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    edges = np.flatnonzero((cell[1:] != cell[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+    for start, end in zip([0, *edges], [*edges, len(ids)]):
+        if low[start] == high[start]:
+            block = vectors[start:end]
+            a, b = np.nonzero(np.triu(block @ block.T >= min_cosine, 1))
+            a, b = a + start, b + start
+        else:
+            first_part = own[start:end] == low[start]
+            left, right = start + np.flatnonzero(first_part), start + np.flatnonzero(~first_part)
+            a, b = np.nonzero(vectors[left] @ vectors[right].T >= min_cosine)
+            a, b = left[a], right[b]
+        if not len(a):
+            continue
+        first = np.ones(len(a), bool)
+        for earlier in range(place[start]):
+            first &= cells[a, earlier] != cells[b, earlier]
+        for x, y in ((a[first], b[first]), (b[first], a[first])):
+            linked[start:end] += np.bincount(x - start, copies[y], end - start).astype(np.int64)
+        while (label[a] != label[b]).any():
+            np.minimum.at(label, a, label[b])
+            np.minimum.at(label, b, label[a])
+    keep = (linked > 0) | (label != np.arange(len(ids)))
+    return pd.DataFrame({"id": ids[keep], "linked": linked[keep], "joined": ids[label[keep]]})
 
 
 def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: int = TABLES) -> DataFrame:
@@ -118,7 +124,7 @@ def vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables: in
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, keys):
-            yield pd.concat([compare(group, min_cosine) for _, group in frame.groupby(keys, sort=False)])
+            yield compare(frame, min_cosine)
 
     found = store(blocks.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, "id long, linked long, joined long"), "linked")
     groups = connected_components(found.filter("id != joined").select(F.col("id").alias("a"), F.col("joined").alias("b")))
