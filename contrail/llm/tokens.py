@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 # White space that follows white space may belong to the same unit, and so may a
 # full stop or comma that follows a sign or a blank.
 RUN_OF_SPACE = re.compile(r"\s\s")
-RUN_OF_SIGNS = re.compile(r"[\W_][.,]")
-MEMORY_WORDS = 200_000
+RUN_OF_SIGNS = re.compile(r"[.,](?<=[\W_].)")
+MEMORY_WORDS = 400_000
 
 
 def split_units(text: str) -> list[str] | None:
@@ -39,6 +39,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = dtype
         self.known: dict[str, bytes] = {}
+        self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
 
     @staticmethod
     def read(path: str) -> str:
@@ -48,13 +49,25 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one call: joined by line breaks, which no unit but white space combines with."""
+        joined = [w for w in words if w and not w[-1].isspace()]
+        single = [w for w in words if not w or w[-1].isspace()]
+        self.known.update(zip(single, self._ids(single)))
+        if joined:
+            ids = np.frombuffer(self._ids(["\n".join(joined) + "\n"])[0], self.dtype)
+            ends = np.flatnonzero(ids == self.line_break)
+            size, packed = ids.itemsize, ids.tobytes()
+            starts = np.r_[0, ends[:-1] + 1]
+            self.known.update((w, packed[a:b]) for w, a, b in zip(joined, (starts * size).tolist(), (ends * size).tolist(), strict=True))
+
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The packed ids of each text, made a few hundred texts at a time."""
         for first in range(0, len(texts), 200):
             part = texts.slice(first, 200).to_pylist()
             words = [split_units(t) for t in part]
-            new = list({w for x in words if x for w in x} - self.known.keys())
-            self.known.update(zip(new, self._ids(new)))
+            new = list(set().union(*filter(None, words)) - self.known.keys())
+            self._learn(new)
             get = self.known.__getitem__
             whole = iter(self._ids([t for t, x in zip(part, words) if x is None]))
             yield from (b"".join(map(get, x)) if x is not None else next(whole) for x in words)

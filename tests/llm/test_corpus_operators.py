@@ -5,10 +5,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.llm import chaining, lattice, line_cleaning, mixing, packing, personal_data, pitman_yor, shards, simhash, suffixes
+from contrail.llm import chaining, lattice, line_cleaning, mixing, packing, personal_data, pitman_yor, shards, simhash, suffixes, tokens
 from contrail.session import new_run_dir
 
 SCHEMA = "doc_id long, text string, source string, kept string"
@@ -93,6 +94,19 @@ def test_pieces_cover_all_tokens_without_gaps(docs):
     assert set(rows["doc_id"]) == {r["doc_id"] for r in docs.collect()}
 
 
+def test_words_encode_as_in_the_whole_text():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    r = random.Random(5)
+    parts = ["ab", "Xyz", "é", "12", "'s", ".", ",", "...", "_", "-", " ", "\n", "\t", "\r", "\u00a0", "\u2028", "\x1f", "\0", "😀", "中文"]
+    texts = ["", " ", "\n", "a ", " a", "a\n", "\ta b"] + ["".join(r.choices(parts, k=r.randint(1, 30))) for _ in range(3000)]
+    whole = Tokenizer.from_file(path)
+    encoded = tokens.WordEncoder(tokens.WordEncoder.read(path)).encode(pa.array(texts))
+    for text, ids in zip(texts, encoded, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_shards_give_back_every_text(spark, docs):
     from tokenizers import Tokenizer
 
