@@ -18,12 +18,15 @@ MEMORY_WORDS = 400_000
 
 
 def split_units(text: str) -> list[str] | None:
-    """Parts that a byte-level tokenizer encodes independently; None if white space comes in runs."""
+    """Parts that a byte-level tokenizer encodes independently; None if white space comes in runs.
+
+    A part stands for itself with a blank before it, or without one if it starts with a zero character.
+    """
     if "\0" in text or RUN_OF_SPACE.search(text):
         return None
     if not RUN_OF_SIGNS.search(text):
-        text = text.replace(".", "\0.").replace(",", "\0,")
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        text = text.replace(".", " \0.").replace(",", " \0,")
+    return ("\0" + text.replace("\n", " \0\n \0")).split(" ")
 
 
 class WordEncoder:
@@ -51,11 +54,12 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words in one call: joined by line breaks, which no unit but white space combines with."""
-        joined = [w for w in words if w and not w[-1].isspace()]
-        single = [w for w in words if not w or w[-1].isspace()]
-        self.known.update(zip(single, self._ids(single)))
+        units = {w: w[1:] if w[:1] == "\0" else " " + w for w in words}
+        joined = {w: u for w, u in units.items() if u and not u[-1].isspace()}
+        single = {w: u for w, u in units.items() if w not in joined}
+        self.known.update(zip(single, self._ids(list(single.values()))))
         if joined:
-            ids = np.frombuffer(self._ids(["\n".join(joined) + "\n"])[0], self.dtype)
+            ids = np.frombuffer(self._ids(["\n".join(joined.values()) + "\n"])[0], self.dtype)
             ends = np.flatnonzero(ids == self.line_break)
             size, packed = ids.itemsize, ids.tobytes()
             starts = np.r_[0, ends[:-1] + 1]
