@@ -3,9 +3,10 @@
 Fixed patterns find e-mail addresses, IP addresses, payment cards and phone
 numbers that are written in full.  What else looks like a number or address in
 a text is labelled by a random field over the whole document: neighbours in
-the text share a potential, and so do distant mentions with the same digits or
-name.  Belief propagation then carries the label of a clear mention to unclear
-ones, such as a phone number repeated without its country code.
+the text share a potential, and all mentions with the same digits or name are
+tied to one node for the thing they mean.  Belief propagation then carries the
+label of a clear mention to unclear ones, such as a phone number repeated
+without its country code, however many there are.
 
 The field's potentials are the observed log frequencies of each factor by
 itself (piecewise training), counted over all documents given.
@@ -36,7 +37,6 @@ UNIT = re.compile(r"[^\s@]+@[^\s@]+|\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 
 NEAR_CHARS = 40  # units this close to each other are neighbours
 SHAPES = 2 * 12 * 4 * 2 * 2
-TURNS = 20
 ADD_FROM = 0.9
 
 
@@ -99,17 +99,11 @@ def mention(unit: str) -> str:
     return "".join(filter(str.isdigit, unit))[-7:]
 
 
-def links_of(text: str, nodes: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Chain links between close neighbours, and skip links between successive mentions of the same thing."""
+def links_of(text: str, nodes: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], list[int]]:
+    """Chain links between close neighbours, and the number of the thing that each node mentions."""
     chain = [(i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][2] <= NEAR_CHARS]
-    last: dict[str, int] = {}
-    skip = []
-    for i, (start, _, end) in enumerate(nodes):
-        key = mention(text[start:end])
-        if key in last:
-            skip.append((last[key], i))
-        last[key] = i
-    return chain, skip
+    numbers: dict[str, int] = {}
+    return chain, [numbers.setdefault(mention(text[start:end]), len(numbers)) for start, _, end in nodes]
 
 
 def factor_counts(texts: list[str]) -> np.ndarray:
@@ -117,11 +111,22 @@ def factor_counts(texts: list[str]) -> np.ndarray:
     shapes, chains, skips = np.zeros((SHAPES, LABELS)), np.zeros((LABELS, LABELS)), np.zeros((LABELS, LABELS))
     for text in texts:
         nodes = units_of(text, plain_spans(text))
-        for start, label, end in nodes:
-            shapes[shape(text[start:end]), label] += 1
-        for counts, links in zip((chains, skips), links_of(text, nodes)):
-            for a, b in links:
-                counts[nodes[a][1], nodes[b][1]] += 1
+        chain, things = links_of(text, nodes)
+        accepted = {thing for thing, (_, label, _) in zip(things, nodes) if label != NONE}
+        # An open mention of an accepted thing is no example of NONE, so it is not counted.
+        sure = [label != NONE or thing not in accepted for thing, (_, label, _) in zip(things, nodes)]
+        for (start, label, end), counted in zip(nodes, sure):
+            if counted:
+                shapes[shape(text[start:end]), label] += 1
+        for a, b in chain:
+            if sure[a] and sure[b]:
+                chains[nodes[a][1], nodes[b][1]] += 1
+        last: dict[int, int] = {}
+        for thing, (_, label, _), counted in zip(things, nodes, sure):
+            if counted:
+                if thing in last:
+                    skips[last[thing], label] += 1
+                last[thing] = label
     return np.concatenate([shapes.ravel(), chains.ravel(), skips.ravel()])
 
 
@@ -134,7 +139,7 @@ class Field:
         prior = (shapes.sum(0) + 1) / (shapes.sum() + LABELS)
         self.node = np.log((shapes + 2 * prior) / (shapes.sum(1, keepdims=True) + 2))
         self.chain = self._pair(chains)
-        # An open unit is NONE only for want of a pattern, so pairs of one accepted and one open mention say nothing.
+        # Mentions of one thing with two accepted kinds are chance.
         agreed = np.where(np.eye(LABELS, dtype=bool), skips, 0)
         self.skip = self._pair(agreed + agreed.sum() / LABELS * np.eye(LABELS) + 10 * np.eye(LABELS))
 
@@ -145,16 +150,28 @@ class Field:
         return np.log(p / (p.sum(1, keepdims=True) * p.sum(0, keepdims=True)))
 
     def marginals(self, text: str, nodes: list[tuple[int, int, int]]) -> np.ndarray:
-        """Label probabilities of all nodes by loopy belief propagation; accepted spans keep their label."""
+        """Label probabilities of all nodes by loopy belief propagation; accepted spans keep their label.
+
+        A thing with accepted mentions is of their kind, whatever its other mentions look like.
+        """
         own = np.array([self.node[shape(text[s:e])] if k == NONE else np.where(np.arange(LABELS) == k, 0, -50) for s, k, e in nodes])
-        chain, skip = links_of(text, nodes)
+        chain, things = links_of(text, nodes)
+        things, unclear = np.array(things), np.array([k == NONE for _, k, _ in nodes])
+        kinds = np.zeros((things.max() + 1, LABELS))
+        np.add.at(kinds, (things[~unclear], [k for _, k, _ in nodes if k != NONE]), 1)
+        known = kinds.sum(1) > 0
+        told = np.flatnonzero(unclear & known[things])
+        own[told] += np.log(kinds[things[told]] / kinds[things[told]].sum(1, keepdims=True) @ np.exp(self.skip))
+        own = np.concatenate([own, np.zeros_like(kinds)])  # the things, which only unclear mentions make known
+        skip = [(len(nodes) + things[i], i) for i in np.flatnonzero(~known[things] & (np.bincount(things) > 1)[things])]
         links = np.array(chain + skip, int).reshape(-1, 2)
         pair = np.concatenate([np.repeat(self.chain[None], len(chain), 0), np.repeat(self.skip[None], len(skip), 0)])
         source, target = np.r_[links[:, 0], links[:, 1]], np.r_[links[:, 1], links[:, 0]]
         pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
         back = np.r_[len(links):2 * len(links), 0:len(links)]
         sent = np.zeros((2 * len(links), LABELS))
-        for _ in range(TURNS):
+        # Ends when the messages settle.  The limit is for those that never do; by then each has long crossed the text.
+        for _ in range(100 + 4 * len(nodes)):
             belief = own.copy()
             np.add.at(belief, target, sent)
             new = np.logaddexp.reduce((belief[source] - sent[back])[:, :, None] + pair, axis=1)
@@ -165,7 +182,7 @@ class Field:
                 break
         belief = own.copy()
         np.add.at(belief, target, sent)
-        return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))
+        return np.exp(belief - np.logaddexp.reduce(belief, axis=1, keepdims=True))[:len(nodes)]
 
     def spans(self, text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
         """Accepted spans, and those together with what the field adds."""

@@ -77,6 +77,16 @@ def test_personal_data_spans_and_repeated_mentions(spark):
     assert out[9]["redacted"] is None and out[10]["spans"] == ""
 
 
+def test_a_clear_mention_labels_all_later_ones():
+    # Numbers made up for the test: as many of the shape are part numbers as make it undecided.
+    others = [f"Call +1 (743) 555-{i} please." for i in range(1000, 1100)] + [f"Part (212) 444-{i} fits." for i in range(1000, 1300)]
+    for repeats in (1, 30, 3000):
+        text = "Call +1 (743) 555-3824. " + "Or (743) 555-3824, which is answered by day and by night all year round. " * repeats
+        field = personal_data.Field(personal_data.factor_counts([text, *others]))
+        assert "555" not in personal_data.redact(text, field.spans(text)[1])
+        assert field.spans(others[-1])[1] == []
+
+
 def test_mix_reaches_targets(docs):
     rows = mixing.mix_sources(docs).toPandas()
     assert len(rows) == docs.count() and (rows["taken"] <= 2 * rows["size"]).all()
