@@ -160,6 +160,30 @@ def test_model_beats_unigrams_on_held_out_texts(spark):
     assert held["score"].sum() > held["base_score"].sum()
 
 
+def test_words_and_word_pairs_foretell_the_next_word(spark):
+    # Made-up words that all end alike: the word after "same" depends on the one before it.
+    r = random.Random(4)
+    phrases = ["ka same pa", "la same ta", "ma na", "da ga"]
+    rows = [(i, " ".join(r.choice(phrases) for _ in range(100)), None, "") for i in range(40)]
+    rows += [(100, "ka same pa", None, ""), (101, "ka same ta", None, ""), (102, "ma na", None, ""), (103, "ma ga", None, "")]
+    out = pitman_yor.score_documents(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") >= 100).toPandas().set_index("doc_id")["score"]
+    assert out[100] > out[101] + 1 and out[102] > out[103] + 1
+
+
+def test_chances_after_a_word_pair_sum_to_one(spark):
+    # A held-out text for each known word, and one for an unknown word, after the same two words.
+    known = sorted({w for i in range(5) for w in words(i, 40)})
+    rows = [(i, " ".join(words(i, 40)), None, "") for i in range(5)]
+    first = " ".join(words(0, 2))
+    rows += [(100 + i, f"{first} {w}", None, "") for i, w in enumerate([*known, "unknown"])]
+    docs = spark.createDataFrame(rows, SCHEMA).select(F.col("doc_id"), F.col("text").cast("binary").alias("text"), (F.col("doc_id") >= 100).alias("held_out"))
+    found = pitman_yor.train(pitman_yor.count_cells(docs).cache()).toPandas()
+    start = found[(found["before"] == 0) & (found["previous"] != 0)]
+    assert start.groupby("previous")["chance"].sum().max() < 1.0001
+    sums = found.groupby(["before", "previous"])["chance"].agg(["sum", "size"])
+    assert sums["size"].max() >= len(known) + 1 and sums["sum"][sums["size"].idxmax()] > 0.9
+
+
 @pytest.mark.parametrize("run", [
     line_cleaning.clean_lines, simhash.simhash_groups, personal_data.find_personal_data, mixing.mix_sources,
     suffixes.repeated_passages, chaining.fuzzy_passages, lambda d: pitman_yor.score_documents(d, F.lit(False)),
