@@ -138,6 +138,18 @@ def test_shared_and_fuzzy_passages_are_found(docs):
     assert (0, 13) in fuzzy and (14, 15) in fuzzy and not any(4 in p for p in fuzzy)
 
 
+def test_passages_around_a_frequent_phrase_are_found(spark):
+    # In each of eight made-up groups, two documents share 15 rare words and then a phrase that 60 others hold too.
+    rows = []
+    for g in range(8):
+        rare, phrase = words(5000 + g, 15), words(6000 + g, 45)
+        for i in range(62):
+            own = words(100 * g + i, 60)
+            rows.append((100 * g + i, " ".join(own[:30] + rare * (i in (20, 40)) + phrase + own[30:]), None, ""))
+    found = suffixes.repeated_passages(spark.createDataFrame(rows, SCHEMA)).filter("n_words >= 60").collect()
+    assert {(r["doc_id"], r["other_id"]) for r in found} == {(100 * g + a, 100 * g + b) for g in range(8) for a, b in ((20, 40), (40, 20))}
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     x = rng.standard_normal((60, 16))
