@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.shared import store
-from contrail.llm.tokens import WordEncoder, shared_encoder
+from contrail.llm.tokens import read_file, shared_encoder, slices
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -28,15 +28,15 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 def pieces(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces of every document: token ids, then an end id, cut where longer than a sequence."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(WordEncoder.read(tokenizer_path))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer.value, "<u4")
+        encoder = shared_encoder(tokenizer.value)
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
-                data = memoryview(ids + end)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                data = memoryview(encoder.ids(text).astype("<u4").tobytes() + end)
                 n = len(data) // 4
                 cuts = [0, *range(n % sequence_tokens or sequence_tokens, n + 1, sequence_tokens)] if n > sequence_tokens else [0, n]
                 rows += [(doc_id, i, a, b - a, zlib.crc32(data[4 * a:4 * b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]

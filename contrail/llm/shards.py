@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.shared import store
-from contrail.llm.tokens import WordEncoder, shared_encoder
+from contrail.llm.tokens import read_file, shared_encoder
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
@@ -59,21 +59,21 @@ def permute(index: np.ndarray, n: int, key: int = KEY, inverse: bool = False) ->
 
 def sequences(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Texts of a batch in a row, each closed by the end id, cut into sequences; the last is filled up with end ids."""
-    tokenizer = docs.sparkSession.sparkContext.broadcast(WordEncoder.read(tokenizer_path))
+    tokenizer = docs.sparkSession.sparkContext.broadcast(read_file(tokenizer_path))
     stride = 2 * sequence_tokens
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = shared_encoder(tokenizer.value, "<u2"), zstandard.ZstdCompressor(level=3)
+        encoder = shared_encoder(tokenizer.value)
         end = END_ID.to_bytes(2, "little")
         for batch in batches:
-            texts = [ids + end for ids in encoder.encode(batch.column("text"))]
+            texts = [encoder.ids(text).astype("<u2").tobytes() + end for text in batch.column("text").to_pylist()]
             ends = np.cumsum([len(x) for x in texts])
             data, doc_ids = b"".join(texts), batch.column("doc_id").to_numpy()
             rows = []
             for at in range(0, len(data), stride):
                 ids = data[at:at + stride]
                 first, last = np.searchsorted(ends, [at, at + len(ids) - 1], "right")
-                rows.append((doc_ids[first:last + 1], len(ids) // 2, pack.compress(ids + end * (sequence_tokens - len(ids) // 2))))
+                rows.append((doc_ids[first:last + 1], len(ids) // 2, ids + end * (sequence_tokens - len(ids) // 2)))
             columns = list(zip(*rows)) or [[]] * 3
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.list_(pa.int64()), pa.int32(), pa.binary()))], names=["doc_ids", "n_tokens", "ids"])
 
@@ -93,7 +93,7 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, folder: str, key:
     that is run again leaves the same file.
     """
     made = store(sequences(docs, tokenizer_path, sequence_tokens).withColumn("part", F.spark_partition_id())
-                 .withColumn("place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)), "sequences")
+                 .withColumn("place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)), "sequences", {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"})
     sizes = sorted((r["part"], r["n"]) for r in made.groupBy("part").agg(F.count("*").alias("n")).collect())  # one number per partition
     total, starts = 0, {}
     for part, n in sizes:
@@ -101,10 +101,12 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, folder: str, key:
     starts_row = np.zeros(max(starts, default=0) + 1, np.int64)
     starts_row[list(starts)] = list(starts.values())
 
-    @F.pandas_udf("long")
-    def slot(part, place):
-        import pandas as pd
-        return pd.Series(permute(starts_row[part.to_numpy()] + place.to_numpy(), total, key))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            slots = permute(starts_row[batch.column("part").to_numpy()] + batch.column("place").to_numpy(), total, key)
+            packed = pa.array([pack.compress(x.as_buffer()) for x in batch.column("ids")], pa.binary())
+            yield pa.record_batch([pa.array(slots), batch.column("doc_ids"), batch.column("n_tokens"), packed], names=["slot", "doc_ids", "n_tokens", "ids"])
 
     stride = 2 * sequence_tokens
 
@@ -138,7 +140,7 @@ def write_training_order(docs: DataFrame, tokenizer_path: str, folder: str, key:
         if name:
             close()
 
-    placed = made.select(slot("part", "place").alias("slot"), "doc_ids", "n_tokens", "ids")
+    placed = made.mapInArrow(place, "slot long, doc_ids array<long>, n_tokens int, ids binary")
     ranges = placed.withColumn("range", F.floor(F.col("slot") / shard_sequences)).repartition("range").sortWithinPartitions("slot").drop("range")
     # Kept as a table, so that reading the result again does not write the shards again.
     return store(ranges.mapInArrow(write, "slot long, shard string, byte_offset long, doc_ids array<long>, n_tokens int, ids_crc32 long"), "shard-index")

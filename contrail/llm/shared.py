@@ -15,13 +15,13 @@ from contrail.session import new_run_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet under the shared work folder and read it back.
+def store(df: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet, with any writer ``options``, under the shared work folder and read it back.
 
     This cuts the lineage: a lost executor costs no more than its own tasks.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options or {}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

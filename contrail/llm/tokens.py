@@ -2,85 +2,76 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-# White space that follows white space may belong to the same unit, and so may a
-# full stop or comma that follows a sign or a blank.
-RUN_OF_SPACE = re.compile(r"\s\s")
-RUN_OF_SIGNS = re.compile(r"[.,](?<=[\W_].)")
-MEMORY_WORDS = 400_000
+# How a byte-level tokenizer cuts a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE_CHARS = 1_000_000
 
 
-def split_units(text: str) -> list[str] | None:
-    """Parts that a byte-level tokenizer encodes independently; None if white space comes in runs.
+def read_file(path: str) -> str:
+    with open(path, encoding="utf-8") as f:
+        return f.read()
 
-    A part stands for itself with a blank before it, or without one if it starts with a zero character.
+
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable Latin-1 characters stand for themselves, and characters from 256 on for the other bytes in order.
     """
-    if "\0" in text or RUN_OF_SPACE.search(text):
-        return None
-    if not RUN_OF_SIGNS.search(text):
-        text = text.replace(".", " \0.").replace(",", " \0,")
-    return ("\0" + text.replace("\n", " \0\n \0")).split(" ")
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class WordEncoder:
-    """Encodes texts word by word and remembers the words it has met.
+class ByteEncoder:
+    """Gives the ids that ``tokenizers`` gives for the same file, in less time.
 
-    A blank between two other characters always starts a new unit in
-    byte-level tokenizers, and so does a line break or a sign after a letter.
-    So a text's ids are those of its words, each with the blank before it.
-    Texts with runs of white space are encoded whole.
+    The file's merges must be numbered in the order in which they apply.
+    With ``special`` the names of special tokens in a text become those tokens;
+    otherwise they are text like any other.
     """
 
-    def __init__(self, tokenizer_json: str, dtype: str = "<u4"):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = dtype
-        self.known: dict[str, bytes] = {}
-        self.line_break, = self.tokenizer.encode("\n", add_special_tokens=False).ids
-
-    @staticmethod
-    def read(path: str) -> str:
-        with open(path, encoding="utf-8") as f:
-            return f.read()
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call: joined by line breaks, which no unit but white space combines with."""
-        units = {w: w[1:] if w[:1] == "\0" else " " + w for w in words}
-        joined = {w: u for w, u in units.items() if u and not u[-1].isspace()}
-        single = {w: u for w, u in units.items() if w not in joined}
-        self.known.update(zip(single, self._ids(list(single.values()))))
-        if joined:
-            ids = np.frombuffer(self._ids(["\n".join(joined.values()) + "\n"])[0], self.dtype)
-            ends = np.flatnonzero(ids == self.line_break)
-            size, packed = ids.itemsize, ids.tobytes()
-            starts = np.r_[0, ends[:-1] + 1]
-            self.known.update((w, packed[a:b]) for w, a, b in zip(joined, (starts * size).tolist(), (ends * size).tolist(), strict=True))
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        """The packed ids of each text, made a few hundred texts at a time."""
-        for first in range(0, len(texts), 200):
-            part = texts.slice(first, 200).to_pylist()
-            words = [split_units(t) for t in part]
-            new = list(set().union(*filter(None, words)) - self.known.keys())
-            self._learn(new)
-            get = self.known.__getitem__
-            whole = iter(self._ids([t for t, x in zip(part, words) if x is None]))
-            yield from (b"".join(map(get, x)) if x is not None else next(whole) for x in words)
-            if len(self.known) > MEMORY_WORDS:  # what came first is most of what comes often
-                for word in new:
-                    del self.known[word]
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(tokenizer_json: str, dtype: str) -> WordEncoder:
-    """One encoder for all tasks that a worker process runs, so that words stay known."""
-    return WordEncoder(tokenizer_json, dtype)
+    def __init__(self, tokenizer_json: str, special: bool = True):
+        spec = json.loads(tokenizer_json)
+        named = {t["content"]: t["id"] for t in spec["added_tokens"] if t["special"]}
+        alphabet = byte_alphabet()
+        self.token_bytes = {i: bytes(alphabet[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in named}
+        merged = [spec["model"]["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's merges are not numbered in the order in which they apply")
+        self.fast = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks={b: i for i, b in self.token_bytes.items()}, special_tokens=named)
+        self.tokenizer_json, self.special = tokenizer_json, special
+        self.allowed = set(named) if special else set()
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special=self.allowed, disallowed_special=())
+        except ValueError:  # about a million blanks in a row are too many for the pattern
+            whole = Tokenizer.from_str(self.tokenizer_json)
+            whole.encode_special_tokens = not self.special
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(tokenizer_json: str, special: bool = True) -> ByteEncoder:
+    """One encoder for all tasks that a worker process runs."""
+    return ByteEncoder(tokenizer_json, special)
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", most: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``most`` bytes of text, or of one longer text, so that what is made of them stays small."""
+    sizes = np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in batch.column(column)], dtype=np.int64)
+    first = 0
+    while first < len(sizes):
+        reached = sizes[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(sizes, reached + most, "right")))
+        yield batch.slice(first, last - first)
+        first = last

@@ -5,7 +5,6 @@ import random
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,17 +103,19 @@ def test_pieces_cover_all_tokens_without_gaps(docs):
     assert set(rows["doc_id"]) == {r["doc_id"] for r in docs.collect()}
 
 
-def test_words_encode_as_in_the_whole_text():
+def test_ids_equal_those_of_the_plain_tokenizer():
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     r = random.Random(5)
-    parts = ["ab", "Xyz", "é", "12", "'s", ".", ",", "...", "_", "-", " ", "\n", "\t", "\r", "\u00a0", "\u2028", "\x1f", "\0", "😀", "中文"]
+    parts = ["ab", "Xyz", "é", "12", "'s", ".", ",", "...", "_", "-", " ", "\n", "\t", "\r", "\u00a0", "\u2028", "\x1f", "\0", "😀", "中文", "<|endoftext|>"]
     texts = ["", " ", "\n", "a ", " a", "a\n", "\ta b"] + ["".join(r.choices(parts, k=r.randint(1, 30))) for _ in range(3000)]
-    whole = Tokenizer.from_file(path)
-    encoded = tokens.WordEncoder(tokens.WordEncoder.read(path)).encode(pa.array(texts))
-    for text, ids in zip(texts, encoded, strict=True):
-        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+    texts += [c * n + "b" for c in ("a", " ", "\n", "=", "é", "中") for n in (3_000, 100_000)] + [" " * 1_500_000 + "b"]
+    for special in (True, False):
+        plain, encoder = Tokenizer.from_file(path), tokens.ByteEncoder(tokens.read_file(path), special)
+        plain.encode_special_tokens = not special
+        for text in texts:
+            assert encoder.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, text[:100]
 
 
 def test_shards_give_back_every_text(spark, docs):
