@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.alignment import align_documents
 from contrail.llm.chaining import fuzzy_passages
 from contrail.llm.lattice import vector_groups
 from contrail.llm.line_cleaning import clean_lines
@@ -18,6 +19,7 @@ from contrail.llm.mixing import mix_sources
 from contrail.llm.packing import pack_documents
 from contrail.llm.personal_data import find_personal_data
 from contrail.llm.pitman_yor import score_documents
+from contrail.llm.quality_model import score_quality
 from contrail.llm.shards import write_training_order
 from contrail.llm.simhash import simhash_groups
 from contrail.llm.suffixes import repeated_passages
@@ -28,9 +30,9 @@ def documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir}/documents.parquet")
 
 
-def tokenizer_path() -> str:
-    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer, the byte-level one by default, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def judge_lines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -82,3 +84,14 @@ def find_fuzzy_passages(spark: SparkSession, input_dir: str) -> DataFrame:
 def write_shuffled_shards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Write all documents as token shards in a keyed random order; where each sequence lies."""
     return write_training_order(documents(spark, input_dir), tokenizer_path(), new_run_dir(spark, "shards"))
+
+
+def align_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    return align_documents(documents(spark, input_dir), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+
+
+def judge_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learnt from three quarters of the labelled documents."""
+    labels = spark.read.parquet(f"{input_dir}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    return score_quality(documents(spark, input_dir), labels, F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
