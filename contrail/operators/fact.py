@@ -1,9 +1,9 @@
 """The flight fact, its cleaning, and typed ingestion of raw records.
 
-The fact is a single narrow projection of the raw records: every foreign key
-is derived from the natural key with the same function the dimension uses,
-so building the fact needs no join and no shuffle, and the scan, projection
-and write run as one code-generated stage per file split.
+The fact is a narrow projection of the raw records: every foreign key is
+derived from the natural key with the same function the dimension uses, so
+building the fact needs no join to the dimensions.  Only repeated records are
+shuffled, to tell their copies apart.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def flight_id(record_ref: str = RECORD_REF):
 def fact_flight(flights: DataFrame) -> DataFrame:
     """One fact row per raw record, repeats included.
 
-    ``flights`` must carry ``record_ref`` (see ``read_flight_records``).  Keys
+    ``flights`` must carry ``record_ref`` (see ``with_record_refs``).  Keys
     of values that have no dimension member (an unparseable date, an invalid
     clock time, a null code) are null.
     """

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import percent_half_up, seeded_uniform
+from contrail.operators.repeats import COPIES, hash_counts, repeated_groups
 
 
 def _unpivot(row: DataFrame, names: Sequence[str], value_cols: dict[str, str], label: str) -> DataFrame:
@@ -57,28 +58,25 @@ def table_null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def duplicate_counts(df: DataFrame, key: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
     """Rows repeating an earlier row, and rows repeating an earlier key; nulls compare equal.
 
-    The rows are grouped once (combined map-side, so a hot group of copies is
-    reduced in every task before the exchange); the key groups are then
-    formed from those row groups, since the key is part of the row.
+    Only rows whose short hash occurs again are grouped by their content.
     """
-    cols = [c for c in df.columns if c not in set(ignore)]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
-    keys = groups.groupBy(*key).agg(F.sum("n").alias("n"))
-    exact = groups.agg((F.sum("n") - F.count(F.lit(1))).alias("v")).select(F.lit("exact").alias("m"), "v")
-    keyed = keys.agg((F.sum("n") - F.count(F.lit(1))).alias("v")).select(F.lit("key").alias("m"), "v")
-    both = exact.unionByName(keyed)
-    return both.agg(
-        F.coalesce(F.max(F.when(F.col("m") == "exact", F.col("v"))), F.lit(0)).cast("bigint")
-        .alias("exact_duplicate_rows"),
-        F.coalesce(F.max(F.when(F.col("m") == "key", F.col("v"))), F.lit(0)).cast("bigint")
-        .alias("duplicate_flight_keys"),
-    )
+    def extra(columns: Sequence[str], name: str) -> DataFrame:
+        return repeated_groups(df, columns).agg(F.coalesce(F.sum(F.col(COPIES) - 1), F.lit(0)).cast("bigint").alias(name))
+
+    exact = extra([c for c in df.columns if c not in set(ignore)], "exact_duplicate_rows")
+    keyed = extra(key, "duplicate_flight_keys")
+    return exact.select("exact_duplicate_rows", keyed.scalar().alias("duplicate_flight_keys"))
 
 
 def top_duplicate_groups(df: DataFrame, shown: Sequence[str], k: int = 5, ignore: Sequence[str] = ()) -> DataFrame:
-    """The k most repeated rows (count > 1), shown by some columns, ties by those columns."""
+    """The k most repeated rows (count > 1), shown by some columns, ties by those columns.
+
+    Counts of short hashes tell which rows may be among them; only those are read whole.
+    """
     cols = [c for c in df.columns if c not in set(ignore)]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("count")).filter(F.col("count") > 1)
+    counts = hash_counts(df, cols)
+    least = counts.orderBy(F.col("n").desc()).limit(k).agg(F.min("n"))
+    groups = repeated_groups(df, cols, counts.filter(F.col("n") >= least.scalar())).withColumnRenamed(COPIES, "count")
     return (groups.select(*shown, "count")
             .orderBy(F.col("count").desc(), *[F.col(c).asc_nulls_last() for c in shown]).limit(k))
 

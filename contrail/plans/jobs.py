@@ -67,7 +67,7 @@ def warehouse_for(spark: SparkSession, input_dir: str) -> Warehouse:
         wh = _WAREHOUSES.get(key)
         if wh is None:
             root = new_run_dir(spark, "warehouse")
-            counts = store_warehouse(spark, flight_records(spark, input_dir, True), carriers(spark, input_dir), root)
+            counts = store_warehouse(spark, flight_records(spark, input_dir), carriers(spark, input_dir), root)
             wh = open_warehouse(spark, root, {r["table_name"]: r["row_count"] for r in counts.collect()})
             _WAREHOUSES[key] = wh
         return wh
@@ -106,7 +106,7 @@ def build_fact_flight(spark: SparkSession, input_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build and store the whole warehouse into a fresh folder; stored row counts."""
     root = new_run_dir(spark, "warehouse")
-    return store_warehouse(spark, flight_records(spark, input_dir, True), carriers(spark, input_dir), root)
+    return store_warehouse(spark, flight_records(spark, input_dir), carriers(spark, input_dir), root)
 
 
 def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def load_warehouse(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def append_year_to_warehouse(spark: SparkSession, input_dir: str, year: int = 2022) -> DataFrame:
     """Build from all flights outside ``year``, then append that year's flights."""
-    flights = flight_records(spark, input_dir, True)
+    flights = flight_records(spark, input_dir)
     y = F.year(parse_flight_date(F.col("FlightDate")))
     is_new = F.coalesce(y == year, F.lit(False))
     root = new_run_dir(spark, "warehouse-append")

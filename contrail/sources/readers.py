@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.operators.repeats import number_copies
 from contrail.sources import schemas
 from contrail.sources.sinks import CSV_READ_OPTIONS, restore_empty
 
@@ -27,21 +28,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_flight_records(spark: SparkSession, path: str, with_record_ref: bool = False) -> DataFrame:
-    """Raw flight records with the declared schema.
+    """Raw flight records with the declared schema, and with ``record_ref`` if asked for (see ``with_record_refs``)."""
+    df = spark.read.schema(schemas.FLIGHT_RECORDS).parquet(path)
+    return with_record_refs(df) if with_record_ref else df
+
 
-    With ``with_record_ref`` the result carries ``record_ref``, made of the
-    record's content and its number among identical copies.  So it stays the
-    same when the files are moved, split or rewritten.  Copies are counted by a
-    grouping, which combines them before the shuffle.
+def with_record_refs(flights: DataFrame) -> DataFrame:
+    """``flights`` with ``record_ref``, made of a record's content and its number among identical copies.
+
+    So it stays the same when the files are moved, split or rewritten.  Only
+    repeated records are shuffled to be numbered.
     """
-    df = spark.read.schema(schemas.FLIGHT_RECORDS).parquet(path)
-    if with_record_ref:
-        columns = schemas.FLIGHT_RECORDS.fieldNames()
-        numbered = df.groupBy(*columns).agg(F.count("*").alias("copies")).select(
-            *columns, F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
-        ref = F.concat_ws("#", F.xxhash64(*columns), F.xxhash64(F.lit(RECORD_REF), *columns), "copy")
-        df = numbered.select(*columns, ref.alias(RECORD_REF))
-    return df
+    if RECORD_REF in flights.columns:
+        return flights
+    columns = schemas.FLIGHT_RECORDS.fieldNames()
+    ref = F.concat_ws("#", F.xxhash64(*columns), F.xxhash64(F.lit(RECORD_REF), *columns), "copy")
+    return number_copies(flights.select(*columns)).select(*columns, ref.alias(RECORD_REF))
 
 
 def read_carriers(spark: SparkSession, path: str) -> DataFrame:

@@ -18,10 +18,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.columns import date_key, parse_flight_date
 from contrail.operators import dimensions as dims
 from contrail.operators.fact import fact_flight, flight_id
 from contrail.sources import schemas
-from contrail.sources.readers import table_path
+from contrail.sources.readers import table_path, with_record_refs
 from contrail.sources.sinks import write_table
 
 MEMBERS = "dimension_members"
@@ -78,15 +79,14 @@ def stored_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataFrame, root: str) -> DataFrame:
     """Build and store the five dimensions, then the fact; return stored row counts.
 
-    ``flights`` must carry ``record_ref``.  Every table is written in
-    overwrite mode and all ids are derived from the data, so a rerun, also
-    after a stop part-way, leaves identical tables.
+    Every table is written in overwrite mode and all ids are derived from the
+    data, so a rerun, also after a stop part-way, leaves identical tables.
     """
     first_load = dims.dimension_members(flights).withColumn("load", F.lit("first"))
     first_load.write.partitionBy("load").mode("overwrite").parquet(table_path(root, MEMBERS))
     for name, df in dims.dimensions_from_members(_members(spark, root), carriers).items():
         write_table(df, table_path(root, name))
-    write_table(fact_flight(flights).sortWithinPartitions("date_id"), table_path(root, "fact_flight"))
+    write_table(fact_flight(with_record_refs(flights)).sortWithinPartitions("date_id"), table_path(root, "fact_flight"))
     return stored_row_counts(spark, root)
 
 
@@ -132,19 +132,15 @@ def append_to_warehouse(spark: SparkSession, flights: DataFrame, carriers: DataF
     the batch again after a stop part-way replaces them and counts nothing twice.
     """
     wh = load_warehouse(spark, root)
-    incoming = fact_flight(flights).select("flight_id", "date_id")
-    bounds = incoming.agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
+    bounds = flights.select(date_key(parse_flight_date("FlightDate")).alias("date_id")).agg(F.min("date_id").alias("lo"), F.max("date_id").alias("hi")).first()
     existing = wh.fact.select("flight_id", "date_id")
     if bounds["lo"] is not None:
         existing = existing.filter(F.col("date_id").isNull() | F.col("date_id").between(bounds["lo"], bounds["hi"]))
     else:
         existing = existing.filter(F.col("date_id").isNull())
-    fresh_ids = incoming.join(existing.select("flight_id"), "flight_id", "left_anti")
     # Freeze the batch: after the fact append below, the anti-join would find nothing.
-    fresh = (flights.withColumn("flight_id", flight_id())
-             .join(fresh_ids.select("flight_id"), "flight_id", "left_semi")
-             .drop("flight_id")
-             .checkpoint(eager=True))
+    fresh = (with_record_refs(flights).withColumn("flight_id", flight_id())
+             .join(existing.select("flight_id"), "flight_id", "left_anti").drop("flight_id").checkpoint(eager=True))
 
     load = fresh.select(F.xxhash64("record_ref").cast("decimal(38,0)").alias("h")).agg(F.count("*").alias("n"), F.sum("h").alias("h")).first()
     if load["n"] == 0:
