@@ -139,27 +139,42 @@ def numeric_histogram(df: DataFrame, cols: Sequence[str], bins: int = 40) -> Dat
     return histogram_from_values(long_values(df, cols), bins)
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], ranges: int = 200) -> DataFrame:
     """Smallest value with at least a fraction p of values at or below it (no interpolation).
 
-    Values are first counted per (column, value), combined map-side, so the
-    exchange carries distinct values only.  A running total over each
-    column's sorted distinct values (a window that sorts and spills, unlike an
-    in-memory aggregation buffer) then finds the first value whose running
-    count reaches p * n; the comparison is made in exact decimal arithmetic.
+    Approximate quantiles cut each column into ``ranges`` of like weight.
+    Running totals of the ranges, a table of ``ranges`` rows per column, tell
+    in which range a wanted rank lies, and only those ranges are sorted.  So no
+    task sorts a whole column, and the cuts affect the work but not the
+    result.  Ranks are compared in exact decimal arithmetic.
     """
-    counts = long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    ordered = Window.partitionBy("column_name").orderBy("value")
-    running = (counts.withColumn("cum", F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("n", F.sum("c").over(Window.partitionBy("column_name"))))
-    wanted = F.inline(F.array(*[F.struct(F.lit(float(p)).alias("prob"),
-                                         F.lit(str(p)).cast("decimal(20,10)").alias("p")) for p in probs]))
-    hits = (running.select("*", wanted)
-            .filter(F.col("cum").cast("decimal(38,10)") >= F.col("p") * F.col("n").cast("decimal(38,10)"))
+    cuts = df.agg(*[F.percentile_approx(F.col(c).cast("double"), [i / ranges for i in range(1, ranges)], 5 * ranges).alias(f"q{i}")
+                    for i, c in enumerate(cols)]).first()
+    spark = df.sparkSession
+    borders = spark.createDataFrame([(c, sorted(set(cuts[i] or []))) for i, c in enumerate(cols)], "column_name string, cuts array<double>")
+    counts = (long_values(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
+              .join(F.broadcast(borders), "column_name")
+              .select("column_name", "value", "c", F.size(F.filter("cuts", lambda cut: cut < F.col("value"))).alias("range")))
+
+    totals = counts.groupBy("column_name", "range").agg(F.sum("c").alias("c"))
+    in_order = Window.partitionBy("column_name").orderBy("range")
+    totals = (totals.withColumn("upto", F.sum("c").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("n", F.sum("c").over(Window.partitionBy("column_name"))))
+    wanted = F.inline(F.array(*[F.struct(F.lit(float(p)).alias("prob"), F.lit(str(p)).cast("decimal(20,10)").alias("p")) for p in probs]))
+    rank = F.col("p") * F.col("n").cast("decimal(38,10)")
+    places = (totals.select("*", wanted).filter(F.col("upto").cast("decimal(38,10)") >= rank)
+              .groupBy("column_name", "prob").agg(F.min(F.struct("range", (F.col("upto") - F.col("c")).alias("before"), rank.alias("rank"))).alias("at"))
+              .select("column_name", "prob", "at.*"))
+
+    looked_into = counts.join(F.broadcast(places.select("column_name", "range").distinct()), ["column_name", "range"])
+    within = Window.partitionBy("column_name", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    hits = (looked_into.withColumn("upto", F.sum("c").over(within)).join(F.broadcast(places), ["column_name", "range"])
+            .filter((F.col("before") + F.col("upto")).cast("decimal(38,10)") >= F.col("rank"))
             .groupBy("column_name", "prob").agg(F.min("value").alias("value")))
-    grid = df.sparkSession.createDataFrame([(c, float(p)) for c in cols for p in probs],
-                                           "column_name string, prob double")
+    grid = spark.createDataFrame([(c, float(p)) for c in cols for p in probs], "column_name string, prob double")
     return grid.join(hits, ["column_name", "prob"], "left")
+
+
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                      relative_error: float = 0.01) -> DataFrame:
     """Quantiles from Spark's sketch, each an actual value within the stated rank error."""

@@ -2,10 +2,9 @@
 
 ``input_dir`` holds the raw tables as ``flight_records.parquet``,
 ``flight_corrections.parquet``, ``delay_causes.parquet`` and ``carriers.parquet``.  Report jobs run on
-the stored star schema; it is built once per Spark application and input
-folder into the session's shared work folder (``spark.checkpoint.dir``) and
-reused by later jobs, the way a warehouse is loaded once and queried many
-times.  A job called first builds it.
+the stored star schema.  It is built by the first job that needs it and kept
+under ``spark.checkpoint.dir``, where later jobs and applications find it as
+long as the raw files stay the same (``contrail.sources.catalog``).
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from contrail.operators.fact import fact_flight, typed_flights
 from contrail.operators.quality import assert_integrity, integrity_checks, late_arrivals, split_valid
 from contrail.plans import reports
 from contrail.session import new_run_dir
-from contrail.sources import schemas
+from contrail.sources import catalog, schemas
 from contrail.sources.readers import read_carriers, read_flight_corrections, read_flight_records, table_path
 from contrail.sources.sinks import read_csv, write_csv, write_table
 from contrail.sources.warehouse import (
@@ -43,7 +42,7 @@ from contrail.sources.warehouse import (
 )
 
 _LOCK = threading.Lock()
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[str, str, str], Warehouse] = {}
 
 
 # ------------------------------------------------------------------ inputs
@@ -61,16 +60,19 @@ def flight_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def warehouse_for(spark: SparkSession, input_dir: str) -> Warehouse:
-    """The stored warehouse of ``input_dir`` for this application, built on first use."""
-    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"))
+    """The stored warehouse of ``input_dir`` as its files are now; built if no application has stored it yet."""
+    inputs = [table_path(input_dir, name) for name in ("flight_records", "carriers")]
+    state = catalog.input_state(spark, inputs)
+    key = (spark.sparkContext.applicationId, input_dir.rstrip("/"), state)
     with _LOCK:
-        wh = _WAREHOUSES.get(key)
-        if wh is None:
-            root = new_run_dir(spark, "warehouse")
-            counts = store_warehouse(spark, flight_records(spark, input_dir), carriers(spark, input_dir), root)
-            wh = open_warehouse(spark, root, {r["table_name"]: r["row_count"] for r in counts.collect()})
-            _WAREHOUSES[key] = wh
-        return wh
+        if key not in _WAREHOUSES:
+            stored = catalog.find(spark, input_dir, state)
+            if stored is None:
+                root = catalog.new_version(spark)
+                counts = store_warehouse(spark, flight_records(spark, input_dir), carriers(spark, input_dir), root)
+                stored = catalog.enter(spark, input_dir, state, root, {r["table_name"]: r["row_count"] for r in counts.collect()})
+            _WAREHOUSES[key] = open_warehouse(spark, stored.root, stored.row_counts)
+        return _WAREHOUSES[key]
 
 
 # --------------------------------------------------------- warehouse build

@@ -53,6 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir`` itself, for tables that later applications read again.
+
+    A session without that setting has only its own work folder.
+    """
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared work folder for one run's output."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"

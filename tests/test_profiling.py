@@ -1,7 +1,10 @@
 """Profiles on small hand-built tables, with odd rows."""
 
 import math
+import statistics
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import profiling as p
@@ -73,3 +76,26 @@ def test_seeded_sample_is_repeatable(spark):
     c = sorted(r[0] for r in p.seeded_sample(df, 0.8, 43, ["k"]).collect())
     assert a == b and a != c
     assert abs(len(a) - 4000) <= 4 * math.sqrt(5000 * 0.8 * 0.2)
+
+
+@pytest.mark.parametrize("ranges", [2, 7, 200])
+def test_exact_quantiles_of_skewed_columns(spark, ranges):
+    rows = [(float(i * i % 997) if i % 4 else 5.0, None if i % 9 else -float(i), None) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    probs = [0.0001, 0.25, 0.5, 0.9, 0.95, 1.0]
+    found = {(r[0], r[1]): r[2] for r in p.exact_quantiles(df, ["a", "b", "c"], probs, ranges).collect()}
+    for i, c in enumerate("abc"):
+        values = sorted(r[i] for r in rows if r[i] is not None)
+        for prob in probs:
+            want = values[math.ceil(Decimal(str(prob)) * len(values)) - 1] if values else None
+            assert found[c, prob] == want, (c, prob)
+
+
+def test_numeric_summary_equals_plain_statistics(spark):
+    rows = [(float(i % 101), None if i % 3 else i / 7, 4.0) for i in range(1001)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double").repartition(5)
+    found = {r["column_name"]: r for r in p.numeric_summary(df, ["a", "b", "c"]).collect()}
+    for i, c in enumerate("abc"):
+        values, r = [x[i] for x in rows if x[i] is not None], found[c]
+        assert r["mean"] == pytest.approx(statistics.mean(values)) and r["std"] == pytest.approx(statistics.stdev(values))
+        assert (r["median"], r["min"], r["max"]) == (statistics.median_low(values), min(values), max(values))
