@@ -30,7 +30,8 @@ from contrail.operators.fact import fact_flight, typed_flights
 from contrail.operators.quality import assert_integrity, integrity_checks, late_arrivals, split_valid
 from contrail.plans import reports
 from contrail.session import new_run_dir
-from contrail.sources import catalog, schemas
+from contrail.sources import schemas
+from contrail.sources.catalog import input_state, warehouses
 from contrail.sources.readers import read_carriers, read_flight_corrections, read_flight_records, table_path
 from contrail.sources.sinks import read_csv, write_csv, write_table
 from contrail.sources.warehouse import (
@@ -62,15 +63,16 @@ def flight_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
 def warehouse_for(spark: SparkSession, input_dir: str) -> Warehouse:
     """The stored warehouse of ``input_dir`` as its files are now; built if no application has stored it yet."""
     inputs = [table_path(input_dir, name) for name in ("flight_records", "carriers")]
-    state = catalog.input_state(spark, inputs)
+    state = input_state(spark, inputs)
     key = (spark.sparkContext.applicationId, input_dir.rstrip("/"), state)
     with _LOCK:
         if key not in _WAREHOUSES:
-            stored = catalog.find(spark, input_dir, state)
+            versions = warehouses(spark)
+            stored = versions.find(input_dir.rstrip("/"), state)
             if stored is None:
-                root = catalog.new_version(spark)
+                root = versions.new_version()
                 counts = store_warehouse(spark, flight_records(spark, input_dir), carriers(spark, input_dir), root)
-                stored = catalog.enter(spark, input_dir, state, root, {r["table_name"]: r["row_count"] for r in counts.collect()})
+                stored = versions.enter(input_dir.rstrip("/"), state, root, {r["table_name"]: r["row_count"] for r in counts.collect()})
             _WAREHOUSES[key] = open_warehouse(spark, stored.root, stored.row_counts)
         return _WAREHOUSES[key]
 

@@ -1,12 +1,12 @@
-"""Which stored warehouse belongs to which raw files.
-
-Every build writes a new version into a folder of its own.  When all its
-tables are complete, an entry names the version, the input folder and the
-state of the raw files it was built from.  The entry is one file that appears
-whole or not at all, so readers go from one version to the next in one step,
-and a build that stopped part-way is never seen.  An application finds the
-version of its input by the state of the files, without reading any record; a
-changed, added or removed file gives another state and so a new build.
+"""Which stored tables belong to which source files.
+
+Whatever is made from source files is written as a new version into a folder
+of its own.  When it is complete, an entry names the version, its source and
+the state of the source's files.  The entry is one file that appears whole or
+not at all, so readers go from one version to the next in one step, and a
+version that was never finished is never seen.  A later application finds the
+version by the state of the files, without reading any record; a changed,
+added or removed file gives another state and so a new version.
 """
 
 from __future__ import annotations
@@ -16,16 +16,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from contrail.session import lasting_dir
 
-# Raise it whenever a build writes other tables, columns or keys than before.
-LAYOUT = 1
+# Raise it whenever a warehouse build writes other tables, columns or keys than before.
+WAREHOUSE_LAYOUT = 1
 
-FOLDER = "contrail-warehouses"
-ENTRIES = "input string, state string, layout int, root string, row_counts map<string,bigint>, entered_at timestamp"
+ENTRY = "source string, state string, layout int, root string, row_counts map<string,bigint>"
 
 
 @dataclass
@@ -43,33 +42,35 @@ def input_state(spark: SparkSession, paths: Sequence[str]) -> str:
     return f"{row['n']}:{row['h']}"
 
 
-def new_version(spark: SparkSession) -> str:
-    """A folder for the tables of a new version."""
-    return f"{lasting_dir(spark)}/{FOLDER}/versions/{uuid.uuid4().hex}"
+class Catalog:
+    """The versions under one folder.  ``layout`` tells apart versions written by differing code."""
 
+    def __init__(self, spark: SparkSession, folder: str, layout: int = 1):
+        self.spark, self.folder, self.layout = spark, folder.rstrip("/"), layout
 
-def entries(spark: SparkSession) -> DataFrame | None:
-    """All entries, or None before the first."""
-    try:
-        return spark.read.schema(ENTRIES).parquet(f"{lasting_dir(spark)}/{FOLDER}/entries/*")
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
+    def new_version(self) -> str:
+        """A folder for the tables of a new version."""
+        return f"{self.folder}/versions/{uuid.uuid4().hex}"
 
+    def find(self, source: str, state: str) -> Stored | None:
+        """The latest version made from ``source`` in that state."""
+        try:
+            known = self.spark.read.schema(f"{ENTRY}, entered_at timestamp").parquet(f"{self.folder}/entries/*")
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":  # nothing entered yet
+                return None
+            raise
+        row = (known.filter((F.col("source") == source) & (F.col("state") == state) & (F.col("layout") == self.layout))
+               .orderBy(F.col("entered_at").desc(), "root").first())
+        return None if row is None else Stored(row["root"], dict(row["row_counts"]))
 
-def find(spark: SparkSession, input_dir: str, state: str) -> Stored | None:
-    """The latest version built from ``input_dir`` in that state."""
-    known = entries(spark)
-    if known is None:
-        return None
-    row = (known.filter((F.col("input") == input_dir.rstrip("/")) & (F.col("state") == state) & (F.col("layout") == LAYOUT))
-           .orderBy(F.col("entered_at").desc(), "root").first())
-    return None if row is None else Stored(row["root"], dict(row["row_counts"]))
+    def enter(self, source: str, state: str, root: str, row_counts: dict[str, int]) -> Stored:
+        """Make a complete version known."""
+        row = self.spark.createDataFrame([(source, state, self.layout, root, row_counts)], ENTRY)
+        row.withColumn("entered_at", F.current_timestamp()).coalesce(1).write.parquet(f"{self.folder}/entries/{uuid.uuid4().hex}")
+        return Stored(root, row_counts)
 
 
-def enter(spark: SparkSession, input_dir: str, state: str, root: str, row_counts: dict[str, int]) -> Stored:
-    """Make a complete version known."""
-    row = spark.createDataFrame([(input_dir.rstrip("/"), state, LAYOUT, root, row_counts)], ENTRIES.rsplit(",", 1)[0])
-    row.withColumn("entered_at", F.current_timestamp()).coalesce(1).write.parquet(f"{lasting_dir(spark)}/{FOLDER}/entries/{uuid.uuid4().hex}")
-    return Stored(root, row_counts)
+def warehouses(spark: SparkSession) -> Catalog:
+    """The stored warehouses of all applications that share ``spark.checkpoint.dir``."""
+    return Catalog(spark, f"{lasting_dir(spark)}/contrail-warehouses", WAREHOUSE_LAYOUT)

@@ -82,13 +82,3 @@ def read_yearly_flights(spark: SparkSession, paths: Iterable[str],
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def land_csv_flights(spark: SparkSession, csv_paths: Iterable[str], parquet_path: str) -> DataFrame:
-    """Import yearly flight CSV files into a raw Parquet table and open it with record ids.
-
-    Columns are aligned by header name.  The warehouse builds from Parquet, so
-    CSV deliveries are landed first.
-    """
-    read_yearly_flights(spark, csv_paths).write.mode("overwrite").parquet(parquet_path)
-    return read_flight_records(spark, parquet_path, with_record_ref=True)

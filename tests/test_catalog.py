@@ -1,9 +1,11 @@
-"""Stored warehouses are found again, and only for the files they were built from."""
+"""What was stored is found again, and only for the files it was made from."""
 
 import pytest
+from pyspark.sql import types as T
 
 from contrail.plans import jobs
-from contrail.sources import catalog
+from contrail.sources import catalog, deliveries
+from contrail.sources.sinks import write_csv
 from table_checks import data_dir
 
 
@@ -39,5 +41,26 @@ def test_a_build_that_stopped_is_never_used(spark, input_dir, monkeypatch):
         with pytest.raises(InterruptedError):
             jobs.table_row_counts(spark, input_dir)
     state = catalog.input_state(spark, [f"{input_dir}/{n}.parquet" for n in ("flight_records", "carriers")])
-    assert catalog.find(spark, input_dir, state) is None
+    assert catalog.warehouses(spark).find(input_dir, state) is None
     assert jobs.table_row_counts(spark, input_dir).count() == 6
+
+
+def test_only_changed_deliveries_are_parsed(spark, tmp_path, monkeypatch):
+    schema = T.StructType().add("n", "int").add("t", "string")
+    parsed = []
+    monkeypatch.setattr(deliveries, "csv_scan", lambda s, path, *a, scan=deliveries.csv_scan: parsed.append(path[-4:]) or scan(s, path, *a))
+
+    def bring(year, rows):
+        write_csv(spark.createDataFrame(rows, "t string, n int"), f"{tmp_path}/{year}")
+
+    def run(*years):
+        return sorted(map(tuple, deliveries.import_deliveries(spark, [f"{tmp_path}/{y}" for y in years], f"{tmp_path}/table", schema).collect()))
+
+    bring(2018, [("a", 1)])
+    bring(2019, [("b", 2), ("b", 2)])
+    assert run(2018, 2019) == [(1, "a"), (2, "b"), (2, "b")] == run(2018, 2019)
+    assert parsed == ["2018", "2019"]
+    bring(2019, [("c", 3)])
+    bring(2020, [("d", 4)])
+    assert run(2018, 2019, 2020) == [(1, "a"), (3, "c"), (4, "d")] and parsed[2:] == ["2019", "2020"]
+    assert run(2020) == [(4, "d")] and len(parsed) == 4

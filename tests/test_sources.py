@@ -51,7 +51,7 @@ def test_validation_law(spark):
 
 
 def test_warehouse_from_yearly_csv_files(spark):
-    from contrail.sources.readers import land_csv_flights
+    from contrail.sources.deliveries import import_deliveries
     from contrail.sources.warehouse import build_warehouse, load_warehouse
 
     base = f"{shared_dir(spark)}/csvwh-{uuid.uuid4().hex[:8]}"
@@ -63,7 +63,7 @@ def test_warehouse_from_yearly_csv_files(spark):
         part = records.filter(year == y).select(*(cols if i == 0 else list(reversed(cols))))
         part.write.option("header", True).csv(f"{base}/raw_{y}")
         paths.append(f"{base}/raw_{y}")
-    flights = land_csv_flights(spark, paths, f"{base}/flight_records.parquet")
+    flights = import_deliveries(spark, paths, f"{base}/imported")
     counts = {r[0]: r[1] for r in build_warehouse(spark, flights, jobs.carriers(spark, data_dir("sf0.001")),
                                                   f"{base}/wh").collect()}
     assert counts["fact_flight"] == records.filter(year.isin("2018", "2019")).count()
