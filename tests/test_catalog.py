@@ -46,7 +46,7 @@ def test_a_build_that_stopped_is_never_used(spark, input_dir, monkeypatch):
 
 
 def test_only_changed_deliveries_are_parsed(spark, tmp_path, monkeypatch):
-    schema = T.StructType().add("n", "int").add("t", "string")
+    schema = T.StructType().add("n", "integer").add("t", "string")
     parsed = []
     monkeypatch.setattr(deliveries, "csv_scan", lambda s, path, *a, scan=deliveries.csv_scan: parsed.append(path[-4:]) or scan(s, path, *a))
 
