@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -168,8 +167,12 @@ def largest_category_count(df: DataFrame, col: str = "features") -> int:
     return max((len(a.get("vals", [])) for a in attrs.get("nominal", [])), default=0)
 
 
-def sparse_parts(col: str, width: int) -> tuple:
-    """Nonzero slot indices and values of a vector column, computed JVM-side."""
-    arr = vector_to_array(F.col(col))
-    idx = F.filter(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: arr[i] != 0)
-    return idx, F.transform(idx, lambda i: arr[i])
+def sparse_parts(col: str) -> tuple:
+    """Nonzero slot indices and values of a vector column, taken from what the vector itself holds.
+
+    A sparse vector keeps only its filled slots, so no array of full width is made.
+    """
+    held = F.unwrap_udt(F.col(col))
+    slots = F.coalesce(held["indices"], F.sequence(F.lit(0), F.size(held["values"]) - 1))  # a dense vector has no indices
+    filled = F.filter(F.arrays_zip(slots.alias("slot"), held["values"].alias("value")), lambda x: x["value"] != 0)
+    return F.transform(filled, lambda x: x["slot"]), F.transform(filled, lambda x: x["value"])

@@ -62,8 +62,7 @@ def one_hot_encode(spark: SparkSession, input_dir: str) -> DataFrame:
     parts = []
     for c in fx.FULL_CATEGORICAL:
         width = fx.vector_width(encoded, f"{c}_vec")
-        idx, _ = fx.sparse_parts(f"{c}_vec", max(width, 1))
-        slot = F.element_at(idx, 1) if width > 0 else F.lit(None).cast("int")
+        slot = F.get(fx.sparse_parts(f"{c}_vec")[0], F.lit(0))
         parts.append(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("category"),
                               slot.cast("int").alias("slot"), F.lit(width).alias("width")))
     return encoded.select("flight_id", "split", F.inline(F.array(*parts)))
@@ -73,9 +72,8 @@ def _assembled(spark: SparkSession, input_dir: str, feature_set: str) -> DataFra
     prepared_table = fx.assign_split(_table(spark, input_dir, feature_set))
     model = fx.fit_features(prepared_table.filter(F.col("split") == "train"), feature_set)
     out = model.transform(prepared_table)
-    width = fx.vector_width(out)
-    idx, vals = fx.sparse_parts("features", width)
-    return out.select("flight_id", "split", F.lit(width).alias("width"),
+    idx, vals = fx.sparse_parts("features")
+    return out.select("flight_id", "split", F.lit(fx.vector_width(out)).alias("width"),
                       idx.alias("indices"), vals.alias("values"))
 
 
@@ -90,8 +88,9 @@ def scale_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ models
-# Each model names the categorical encoding it trains on: tree ensembles split
-# on category indexes directly, the other models take one-hot slots.
+# Each model names the categorical encoding it trains on: trees split on
+# category indexes directly, the other models take one-hot slots, and so does
+# whatever trains on the scaled compact features.
 
 def _run_models(spark: SparkSession, input_dir: str, feature_set: str, plan, drop_leaky: bool = False,
                 with_model: bool = True, confusion_dir: str | None = None) -> DataFrame:
@@ -128,9 +127,9 @@ def _forest(f: ml.Featurized):
 FOREST = ("random_forest", "index", _forest, "weighted", CLASSIFIER_METRIC_SPLITS)
 LOGISTIC = ("logistic", "onehot", lambda f: ml.logistic(), "weighted", CLASSIFIER_METRIC_SPLITS)
 PERCEPTRON = ("mlp", "onehot", lambda f: ml.perceptron(f.width), "binary", ALL_SPLITS)
-GBT_FULL = ("gbt_full", "onehot", lambda f: ml.boosted_trees("full"), "regression", CLASSIFIER_METRIC_SPLITS)
+GBT_FULL = ("gbt_full", "index", lambda f: ml.boosted_trees("full", categories=f.categories), "regression", CLASSIFIER_METRIC_SPLITS)
 GBT_COMPACT = ("gbt_compact", "onehot", lambda f: ml.boosted_trees("compact"), "regression", ALL_SPLITS)
-TREE = ("decision_tree", "onehot", lambda f: ml.regression_tree(), "regression", CLASSIFIER_METRIC_SPLITS)
+TREE = ("decision_tree", "index", lambda f: ml.regression_tree(categories=f.categories), "regression", CLASSIFIER_METRIC_SPLITS)
 
 
 def random_forest_classifier(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -165,9 +164,9 @@ def decision_tree_regressor(spark: SparkSession, input_dir: str) -> DataFrame:
 def score_flights(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test-split flights scored by a regression tree on the full features: actual and predicted delay."""
     prepared = ml.prepare(_table(spark, input_dir, "full"), "full")
-    feats = ml.featurize(prepared)
+    feats = ml.featurize(prepared, "index")
     try:
-        model = ml.fit(feats, ml.regression_tree())
+        model = ml.fit(feats, ml.regression_tree(categories=feats.categories))
         scored = ml.score(feats, model, ("test",)).select(
             "flight_id", "split", F.col(fx.TARGET).alias("actual"), F.col("prediction").alias("predicted"))
         return _stored(spark, scored, "scores")

@@ -2,7 +2,10 @@
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.ml.feature import StringIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from table_checks import data_dir
@@ -80,3 +83,50 @@ def test_assembled_width_and_sparse_parts(spark):
     width = rows[0]["width"]
     assert all(r["width"] == width for r in rows)
     assert all(len(r["indices"]) == len(r["values"]) and all(0 <= i < width for i in r["indices"]) for r in rows)
+
+
+def test_sparse_parts_of_sparse_and_dense_vectors(spark):
+    vectors = [Vectors.sparse(6, [1, 4], [2.0, -3.0]), Vectors.dense(0.0, 5.0, 0.0, 7.0), Vectors.sparse(6, [], []), Vectors.sparse(6, [0, 2], [0.0, 1.0])]
+    out = spark.createDataFrame([(v,) for v in vectors], ["v"]).select(*fx.sparse_parts("v")).collect()
+    assert [tuple(r) for r in out] == [([1, 4], [2.0, -3.0]), ([1, 3], [5.0, 7.0]), ([], []), ([2], [1.0])]
+
+
+def test_scaled_slots_have_unit_deviation_on_training_rows(spark):
+    rows = model_jobs.scale_features(spark, data_dir("sf0.001")).filter("split = 'train'").toPandas()
+    dense = np.zeros((len(rows), rows["width"][0]))
+    for row, (slots, values) in enumerate(zip(rows["indices"], rows["values"])):
+        dense[row, slots] = values
+    spread = dense.std(axis=0, ddof=1)
+    assert (np.isclose(spread, 1) | (spread == 0)).all() and np.isclose(spread, 1).sum() > 20
+
+
+def test_early_stopping_uses_fewer_rounds(spark):
+    prepared = ml.prepare(_full(spark), "full")
+    feats = ml.featurize(prepared, "index")
+    try:
+        model = ml.fit(feats, ml.boosted_trees("full", categories=feats.categories, stop_early=True))
+        r2 = {r["metric"]: r["value"] for r in ml.regression_report(ml.score(feats, model, ("test",))).collect()}["r2"]
+        assert 1 <= model.getNumTrees < 120 and r2 > 0.7
+    finally:
+        feats.release()
+        prepared.release()
+
+
+def _majority(spark, feature_set):
+    rows = fx.assign_split(fx.delay_feature_table(jobs.warehouse_for(spark, data_dir("sf0.001")), feature_set)).filter("split = 'train'")
+    share = rows.agg(F.avg(fx.LABEL)).first()[0]
+    return max(share, 1 - share)
+
+
+@pytest.mark.parametrize("job, feature_set, splits", [
+    ("delay_models_forest_and_boosting", "full", 2), ("delay_models_perceptron_and_boosting", "compact", 3),
+    ("delay_models_logistic_and_tree", "full", 2), ("delay_classifier_without_score", "full", 2)])
+def test_whole_modelling_jobs_reach_their_bars(spark, job, feature_set, splits):
+    """On the smallest sample the classifiers beat the commonest answer and the regressors explain most of the delay."""
+    rows = getattr(model_jobs, job)(spark, data_dir("sf0.001")).collect()
+    assert len({r["split"] for r in rows}) == splits and len(rows) == len({tuple(r)[:-1] for r in rows})
+    test = [r for r in rows if r["split"] == "test"]
+    least = _majority(spark, feature_set) - (0.02 if job == "delay_classifier_without_score" else 0)
+    assert all(r["value"] >= least for r in test if r["metric"] == "accuracy")
+    assert all(r["value"] > 0.75 for r in test if r["metric"] == "r2")
+    assert {r["metric"] for r in test} >= {"accuracy"} and (job.endswith("score") or any(r["metric"] == "r2" for r in test))
