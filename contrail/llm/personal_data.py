@@ -32,8 +32,9 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Anything like an address or a longer number, to be labelled by the field.
-UNIT = re.compile(r"[^\s@]+@[^\s@]+|\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
+# What the field labels besides: anything with an @ inside, and longer numbers.
+AFTER_AT = re.compile(r"[^\s@]+")
+NUMBER = re.compile(r"\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}")
 
 NEAR_CHARS = 40  # units this close to each other are neighbours
 SHAPES = 2 * 12 * 4 * 2 * 2
@@ -59,7 +60,7 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
             last = domain.end()
         at = text.find("@", max(at + 1, last))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split(".")):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -71,12 +72,44 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def open_units(text: str, at: int, end: int) -> Iterator[tuple[int, int]]:
+    """Addresses and longer numbers between two places, in order; each character is looked at a fixed number of times."""
+    sign, number = -1, NUMBER.search(text, at, end)
+    address = None
+    while True:
+        while sign < end and (address is None or address[0] < at):
+            if address is not None and at < sign:  # the number before it ended inside the name
+                address = at, address[1]
+                break
+            last, address = max(at, sign + 1), None
+            sign = text.find("@", last, end)
+            if sign < 0:
+                sign = end
+                break
+            start = sign
+            while start > last and not text[start - 1].isspace():
+                start -= 1
+            rest = AFTER_AT.match(text, sign + 1, end)
+            if rest and start < sign:
+                address = start, rest.end()
+        if number and number.start() < at:
+            number = NUMBER.search(text, at, end)
+        if address and address[0] >= at and (not number or address[0] <= number.start()):
+            found = address
+        elif number:
+            found = number.span()
+        else:
+            return
+        yield found
+        at = found[1]
+
+
 def units_of(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """The field's nodes ``(start, label, end)``: accepted spans, and open units (label NONE) between them."""
     nodes, free = [], 0
     for start, kind, end in [*spans, (len(text), NONE, len(text))]:
         if start > free:
-            nodes += [(m.start(), NONE, m.end()) for m in UNIT.finditer(text, free, start)]
+            nodes += [(a, NONE, b) for a, b in open_units(text, free, start)]
         if kind != NONE:
             nodes.append((start, kind, end))
         free = max(free, end)
