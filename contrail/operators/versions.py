@@ -69,3 +69,44 @@ def clean_flights(records: DataFrame, corrections: DataFrame) -> tuple[DataFrame
         F.col("now.Diverted").alias("diverted"), F.col("CRSElapsedTime").alias("crs_elapsed_time"),
         F.when(F.col("now.ActualElapsedTime") >= 0, F.col("now.ActualElapsedTime")).alias("actual_elapsed_time"), F.col("Distance").alias("distance"))
     return clean, dated.filter("flight_date is null").drop("flight_date")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def _first_report_from(instant: str) -> Column:
+    """The number of the first month that starts, in UTC, at or after an instant; months count from year 0."""
+    micros = F.unix_micros(instant)
+    day = F.date_from_unix_date(F.floor(micros / MICROS_PER_DAY).cast("int"))
+    starts = (F.dayofmonth(day) == 1) & (F.pmod(micros, F.lit(MICROS_PER_DAY)) == 0)
+    return F.year(day) * 12 + F.month(day) - F.when(starts, 1).otherwise(0)
+
+
+def monthly_figures_as_known(records: DataFrame, corrections: DataFrame, last_report: str = "2024-02-01") -> DataFrame:
+    """What each month's report said on the first day of every later month, up to ``last_report``.
+
+    A version of a flight adds to all reports made while it held.  It enters
+    the sums of the first such report and leaves those of the first one after
+    it; running totals over the reports, a table of a few thousand rows, give
+    the figures.  So no version is repeated for every report that it is in.
+    """
+    day = parse_flight_date("FlightDate")
+    last = int(last_report[:4]) * 12 + int(last_report[5:7]) - 1
+    cancelled = F.coalesce("Cancelled", F.lit(False))
+    versions = flight_revision_history(records, corrections).filter(day.isNotNull()).select(
+        (F.year(day) * 12 + F.month(day) - 1).alias("month_no"), _first_report_from("valid_from").alias("enters"),
+        F.coalesce(_first_report_from("valid_to"), F.lit(last + 1)).alias("leaves"), cancelled.cast("long").alias("cancelled_flights"),
+        (~cancelled & F.coalesce(F.col("ArrDelayMinutes") > 30, F.lit(False))).cast("long").alias("delayed_flights"),
+        F.coalesce("DepDelayMinutes", F.lit(0.0)).cast("decimal(20,6)").alias("minutes"), F.col("DepDelayMinutes").isNotNull().cast("long").alias("with_minutes"))
+    versions = versions.withColumn("enters", F.greatest("enters", F.col("month_no") + 1)).filter(F.col("enters") < F.least("leaves", F.lit(last + 1)))
+    figures = ["flights", "cancelled_flights", "delayed_flights", "minutes", "with_minutes"]
+    change = F.inline(F.array(F.struct(F.col("enters").alias("report"), F.lit(1).alias("sign")), F.struct(F.col("leaves").alias("report"), F.lit(-1).alias("sign"))))
+    changes = (versions.withColumn("flights", F.lit(1).cast("long")).select("month_no", *figures, change).filter(F.col("report") <= last)
+               .groupBy("month_no", "report").agg(*[F.sum(F.col(c) * F.col("sign")).alias(c) for c in figures]))
+    grid = changes.select("month_no").distinct().select("month_no", F.explode(F.sequence(F.col("month_no") + 1, F.lit(last))).alias("report"))
+    so_far = Window.partitionBy("month_no").orderBy("report").rowsBetween(Window.unboundedPreceding, 0)
+    totals = grid.join(changes, ["month_no", "report"], "left").select("month_no", "report", *[F.sum(c).over(so_far).alias(c) for c in figures]).filter("flights > 0")
+    return totals.select(
+        F.floor(F.col("month_no") / 12).cast("int").alias("year"), (F.col("month_no") % 12 + 1).cast("int").alias("month"),
+        F.make_date(F.floor(F.col("report") / 12).cast("int"), (F.col("report") % 12 + 1).cast("int"), F.lit(1)).alias("as_of"),
+        "flights", "cancelled_flights", "delayed_flights", F.try_divide(F.col("minutes").cast("double"), F.col("with_minutes")).alias("avg_dep_delay"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import parse_flight_date
-from contrail.operators import journeys, profiling, versions
+from contrail.operators import delays, journeys, profiling, versions
 from contrail.operators.corrections import apply_corrections
 from contrail.operators.corrections import correction_impact as correction_counts
 from contrail.operators.dimensions import (
@@ -60,6 +60,10 @@ def flight_corrections(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_flight_corrections(spark, table_path(input_dir, "flight_corrections"))
 
 
+def delay_causes(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(input_dir, "delay_causes"))
+
+
 def warehouse_for(spark: SparkSession, input_dir: str) -> Warehouse:
     """The stored warehouse of ``input_dir`` as its files are now; built if no application has stored it yet."""
     inputs = [table_path(input_dir, name) for name in ("flight_records", "carriers")]
@@ -330,8 +334,7 @@ tail_daily_utilisation = _report(reports.tail_daily_utilisation)
 
 def delay_cause_breakdown(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delay minutes per operating carrier, year and cause."""
-    causes = spark.read.parquet(table_path(input_dir, "delay_causes"))
-    return journeys.delay_cause_breakdown(causes, flight_records(spark, input_dir))
+    return journeys.delay_cause_breakdown(delay_causes(spark, input_dir), flight_records(spark, input_dir))
 
 
 def knock_on_delays(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -349,6 +352,26 @@ def route_block_times(spark: SparkSession, input_dir: str) -> DataFrame:
     return journeys.route_block_times(flight_records(spark, input_dir))
 
 
+def fair_carrier_comparison(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Operating carriers' arrival delays against their competitors' on the same routes in the same months."""
+    return delays.fair_carrier_comparison(flight_records(spark, input_dir))
+
+
+def root_delay_causes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delay minutes per year and cause, with those of late aircraft traced back to what made them late."""
+    return delays.root_delay_causes(delay_causes(spark, input_dir), flight_records(spark, input_dir))
+
+
+def reconcile_delay_reports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Flights whose report of delay causes is missing, misplaced or doesn't add up."""
+    return delays.reconcile_delay_reports(delay_causes(spark, input_dir), flight_records(spark, input_dir))
+
+
+def monthly_figures_as_known(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each month's flights, cancellations and delays as later reports gave them at the time."""
+    return versions.monthly_figures_as_known(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
+
+
 def flight_revision_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every version of each flight with the time span in which it held."""
     return versions.flight_revision_history(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
