@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.columns import parse_flight_date
-from contrail.operators import delays, journeys, profiling, versions
+from contrail.operators import delays, journeys, profiling, traffic, versions
 from contrail.operators.corrections import apply_corrections
 from contrail.operators.corrections import correction_impact as correction_counts
 from contrail.operators.dimensions import (
@@ -367,6 +367,16 @@ def reconcile_delay_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     return delays.reconcile_delay_reports(delay_causes(spark, input_dir), flight_records(spark, input_dir))
 
 
+def same_day_reach(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where one can get from each airport within a day, with any number of changes."""
+    return traffic.same_day_reach(flight_records(spark, input_dir))
+
+
+def forecast_airport_traffic(spark: SparkSession, input_dir: str, year: int = 2022) -> DataFrame:
+    """Expected and actual departures of each airport on every day of ``year``, learnt from earlier years."""
+    return traffic.forecast_airport_traffic(flight_records(spark, input_dir), year)
+
+
 def monthly_figures_as_known(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each month's flights, cancellations and delays as later reports gave them at the time."""
     return versions.monthly_figures_as_known(flight_records(spark, input_dir), flight_corrections(spark, input_dir))
