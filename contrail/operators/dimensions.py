@@ -66,7 +66,7 @@ def airport_spellings(flights: DataFrame) -> DataFrame:
 MEMBERS_SCHEMA = "kind string, k1 string, k2 string, k3 string, appearances bigint"
 
 
-def dimension_members(flights: DataFrame) -> DataFrame:
+def dimension_members(flights: DataFrame, *by: Column) -> DataFrame:
     """Every dimension member seen in the records, with how often, from a single scan.
 
     Each record emits its members: both airports with their spellings, the
@@ -74,7 +74,7 @@ def dimension_members(flights: DataFrame) -> DataFrame:
     times.  One grouping, combined map-side, reduces them to one row per
     ``(kind, k1, k2, k3)``, so all five dimensions come from one pass over
     the records, and the counts let an incremental load merge new records
-    without rereading old ones.
+    without rereading old ones.  With ``by`` the members are counted for each value of these columns.
     """
     date = parse_flight_date(F.col("FlightDate")).cast("string")
 
@@ -96,8 +96,8 @@ def dimension_members(flights: DataFrame) -> DataFrame:
         member("time", clock("DepTime")),
         member("time", clock("ArrTime")),
     ))
-    return (flights.select(emitted).filter(F.col("k1").isNotNull())
-            .groupBy("kind", "k1", "k2", "k3").agg(F.count(F.lit(1)).alias("appearances")))
+    rows = flights.select(*by, emitted).filter(F.col("k1").isNotNull())
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("appearances"))
 
 
 def merge_members(*parts: DataFrame) -> DataFrame:

@@ -50,15 +50,15 @@ def integrity_checks(tables: dict[str, DataFrame], input_rows: DataFrame) -> Dat
     Checks the fact's row count against the input, uniqueness of every id and
     natural key, and resolution of every fact foreign key; ``null_<key>``
     rows report null foreign keys, which are not violations.  The fact is
-    scanned once: each dimension joins by broadcast (dimensions are bounded
-    by their domains) and one aggregate counts rows, nulls and misses.
+    scanned once for its keys: the distinct ids of each dimension are joined
+    to it, and one aggregate counts nulls and misses.
     """
     fact = tables["fact_flight"]
     probe = fact.select("flight_id", *schemas.FACT_FOREIGN_KEYS)
-    stats = [F.count(F.lit(1)).alias("rows")]
+    stats = []
     for fk, (table, pk) in schemas.FACT_FOREIGN_KEYS.items():
         hit = f"_hit_{fk}"
-        ids = F.broadcast(tables[table].select(F.col(pk).alias(fk), F.lit(True).alias(hit)))
+        ids = tables[table].select(F.col(pk).alias(fk)).distinct().withColumn(hit, F.lit(True))
         probe = probe.join(ids, fk, "left")
         stats += [F.count_if(F.col(fk).isNotNull() & F.col(hit).isNull()).alias(f"unresolved_{fk}"),
                   F.count_if(F.col(fk).isNull()).alias(f"null_{fk}")]
@@ -67,7 +67,7 @@ def integrity_checks(tables: dict[str, DataFrame], input_rows: DataFrame) -> Dat
     fact_checks = fact_row.select(F.inline(F.array(*[
         F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("violations")) for n in names])))
 
-    signed = fact_row.select(F.col("rows").alias("n")).unionByName(
+    signed = fact.agg(F.count(F.lit(1)).alias("n")).unionByName(
         input_rows.agg((-F.count(F.lit(1))).alias("n")))
     size_check = signed.agg(F.abs(F.sum("n")).cast("bigint").alias("violations")).select(
         F.lit("fact_rows_vs_input").alias("check_name"), "violations")

@@ -1,26 +1,17 @@
-"""Skew-safe ordered windows over hot keys.
+"""Order helpers for windows that are split to spread hot keys.
 
-A row-frame window such as "this flight and the six before it at the same
-airport" is partitioned by the airport, so a hub airport ends up in one task.
-``carry_previous_rows`` splits each key's ordered rows into buckets (for
-example one bucket per day) and copies into every bucket the last ``n`` rows
-of the buckets before it.  A row frame reaching at most ``n`` rows back can
-then be computed per (key, bucket): the window's partitions are a key-day
-each, and the carried rows make the first rows of a day see the previous
-days.  The carried rows come from a table of at most ``n`` rows per
-key-bucket, so its size is bounded by the number of buckets, not by the
-number of rows of the hot key.
+A window over all flights of a hub airport would run in one task.  Such
+windows are split into one per day, and each day's last rows are numbered from
+the end, so that the next days can take what they need of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
-CARRIED = "_carried"
-CARRY_RANK = "_carry_rank"
 FROM_END = "_from_end"
 
 
@@ -38,65 +29,6 @@ def order_columns(order: Sequence[tuple[str, bool, bool]], reverse: bool = False
     return [_sort(c, asc, nl) for c, asc, nl in order]
 
 
-def previous_rows(df: DataFrame, keys: Sequence[str], bucket: str,
-                  order: Sequence[tuple[str, bool, bool]], n: int) -> DataFrame:
-    """For every (key, bucket), the last ``n`` rows of the key's earlier buckets.
-
-    Each carried row takes the bucket it is carried into and ``_carry_rank``
-    (1 for the most recent).  At most ``n`` rows per key and bucket.
-    """
-    return _carried(df, list(keys), bucket, order, n).drop(CARRIED)
-
-
-def carry_previous_rows(df: DataFrame, keys: Sequence[str], bucket: str,
-                        order: Sequence[tuple[str, bool, bool]], n: int) -> DataFrame:
-    """``df`` plus, for every (key, bucket), the last ``n`` rows of its earlier buckets.
-
-    Rows of a key are ordered by ``bucket`` ascending, then by ``order``.
-    ``bucket`` must not be null.  Carried rows take the bucket they are
-    carried into and are flagged by a true ``_carried`` column; original rows
-    have it false.  ``_carry_rank`` numbers carried rows from the most recent
-    (1); ``carried_order`` sorts a (key, bucket) with the carried rows first,
-    in their original order.
-    """
-    carried = _carried(df, list(keys), bucket, order, n)
-    return df.select("*", F.lit(False).alias(CARRIED), F.lit(None).cast("int").alias(CARRY_RANK)) \
-        .unionByName(carried)
-
-
 def rank_from_end(keys: Sequence[str], bucket: str, order: Sequence[tuple[str, bool, bool]]) -> Column:
     """Position of a row counted from the end of its (key, bucket), 1 for the last."""
     return F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order_columns(order, reverse=True)))
-
-
-def carry_tails(tails: DataFrame, keys: Sequence[str], bucket: str, n: int) -> DataFrame:
-    """Carried rows from per-bucket tails (rows with ``_from_end`` <= n).
-
-    Only the tails are touched, so when they come from a window that already
-    partitions the rows by (key, bucket), carrying adds no shuffle of the
-    rows themselves.
-    """
-    keys = list(keys)
-    cols = [c for c in tails.columns if c != FROM_END]
-    bucket_ix = tails.select(*keys, bucket).distinct().withColumn(
-        "_bix", F.row_number().over(Window.partitionBy(*keys).orderBy(F.col(bucket))))
-    indexed = tails.join(bucket_ix, [*keys, bucket])
-    shifted = indexed.withColumn("_to", F.explode(F.sequence(F.col("_bix") + 1, F.col("_bix") + n)))
-    targets = bucket_ix.select(*keys, F.col(bucket).alias("_target"), F.col("_bix").alias("_to"))
-    carried = shifted.join(targets, [*keys, "_to"])
-    latest = Window.partitionBy(*keys, "_target").orderBy(F.col("_bix").desc(), F.col(FROM_END).asc())
-    return (carried.withColumn(CARRY_RANK, F.row_number().over(latest))
-            .filter(F.col(CARRY_RANK) <= n)
-            .withColumn(bucket, F.col("_target"))
-            .select(*cols, F.lit(True).alias(CARRIED), CARRY_RANK))
-
-
-def _carried(df: DataFrame, keys: list[str], bucket: str, order: Sequence[tuple[str, bool, bool]],
-             n: int) -> DataFrame:
-    tails = df.withColumn(FROM_END, rank_from_end(keys, bucket, order)).filter(F.col(FROM_END) <= n)
-    return carry_tails(tails, keys, bucket, n)
-
-
-def carried_order(order: Sequence[tuple[str, bool, bool]]) -> list[Column]:
-    """Sort of a (key, bucket) after ``carry_previous_rows``: carried rows oldest first, then the bucket's own."""
-    return [F.col(CARRIED).desc(), F.col(CARRY_RANK).desc_nulls_last(), *order_columns(order)]
