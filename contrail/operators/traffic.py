@@ -25,8 +25,9 @@ def _reach_of_day(flights: pd.DataFrame) -> pd.DataFrame:
     codes, ends = np.unique(flights[["origin", "dest"]].to_numpy(str), return_inverse=True)
     ends = ends.reshape(-1, 2)
     lands = np.full((MOST_FLIGHTS, len(codes), len(codes)), np.inf)
-    for i in np.argsort(flights["leaves"].to_numpy(), kind="stable"):
-        (a, b), leaves, arrives = ends[i], flights["leaves"].iat[i], flights["lands"].iat[i]
+    times = flights[["leaves", "lands"]].to_numpy()
+    order = np.argsort(times[:, 0], kind="stable")
+    for (a, b), (leaves, arrives) in zip(ends[order].tolist(), times[order].tolist()):
         lands[0, b, a] = min(lands[0, b, a], arrives)
         caught = lands[:-1, a] + MIN_CHANGE_MINUTES <= leaves
         lands[1:, b] = np.where(caught, np.minimum(lands[1:, b], arrives), lands[1:, b])
@@ -50,7 +51,9 @@ def same_day_reach(records: DataFrame) -> DataFrame:
     timed = flights.select(parse_flight_date("FlightDate").alias("flight_date"), F.col("Origin").alias("origin"), F.col("Dest").alias("dest"),
                            minute("CRSDepTime").alias("leaves"), minute("ArrTime").alias("lands"))
     first = timed.filter("lands >= leaves").dropna().groupBy("flight_date", "origin", "dest", "leaves").agg(F.min("lands").alias("lands"))
-    return first.groupBy("flight_date").applyInPandas(_reach_of_day, "flight_date date, origin string, dest string, earliest_arrival int, fewest_flights int")
+    # The number is given since days take time rather than space, and small partitions would be merged.
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return first.repartition(parts, "flight_date").groupBy("flight_date").applyInPandas(_reach_of_day, "flight_date date, origin string, dest string, earliest_arrival int, fewest_flights int")
 
 
 def forecast_airport_traffic(records: DataFrame, year: int) -> DataFrame:
