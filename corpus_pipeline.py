@@ -3,7 +3,8 @@
 ``STAGES`` names the steps in order.  Each takes ``(spark, docs, input_dir)``
 and works on all documents that the step before it kept; every step but the
 last returns the columns of ``documents``.  ``run`` writes each step's result
-to the shared work folder and reads it back for the next one.
+to the shared work folder and reads it back for the next one.  Null and empty
+texts go in the first step; an empty table passes every step and stays empty.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def clean(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.  Rows that repeat its id stay too."""
     first = simhash_groups(docs).filter("doc_id = component_id").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
