@@ -1,10 +1,12 @@
 """Corpus operators against brute force and round trips, on rows made up for the tests."""
 
+import math
 import os
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,18 +185,44 @@ def test_words_and_word_pairs_foretell_the_next_word(spark):
     assert out[100] > out[101] + 1 and out[102] > out[103] + 1
 
 
-def test_chances_after_a_word_pair_sum_to_one(spark):
-    # A held-out text for each known word, and one for an unknown word, after the same two words.
+def test_chances_after_a_word_pair_sum_to_one():
+    # After the same two words: a held-out text for each known word, one for an unknown word, and one that ends.
     known = sorted({w for i in range(5) for w in words(i, 40)})
-    rows = [(i, " ".join(words(i, 40)), None, "") for i in range(5)]
     first = " ".join(words(0, 2))
-    rows += [(100 + i, f"{first} {w}", None, "") for i, w in enumerate([*known, "unknown"])]
-    docs = spark.createDataFrame(rows, SCHEMA).select(F.col("doc_id"), F.col("text").cast("binary").alias("text"), (F.col("doc_id") >= 100).alias("held_out"))
-    found = pitman_yor.train(pitman_yor.count_cells(docs).cache()).toPandas()
-    start = found[(found["before"] == 0) & (found["previous"] != 0)]
-    assert start.groupby("previous")["chance"].sum().max() < 1.0001
-    sums = found.groupby(["before", "previous"])["chance"].agg(["sum", "size"])
-    assert sums["size"].max() >= len(known) + 1 and sums["sum"][sums["size"].idxmax()] > 0.9
+    texts = [" ".join(words(i, 40)) for i in range(5)] + [f"{first} {w}" for w in [*known, "unknown", ""]]
+    held = [i >= 5 for i in range(len(texts))]
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array([t.encode() for t in texts]), "held_out": pa.array(held)})
+    tokens, = pitman_yor.tokens_of(batch)
+    learnt = np.unique(tokens.word[tokens.learnt[tokens.doc]])
+    tables = np.isin(np.arange(len(tokens.words)), learnt) * 3.0
+    cell, chances, _ = pitman_yor.sample(tokens, pitman_yor.root_chance(tables, tables.sum(), len(learnt), 0.5))
+    third = np.flatnonzero(np.diff(tokens.doc, prepend=-1))[5:] + 2
+    ends = np.flatnonzero((tokens.before == tokens.before[third[0]]) & (tokens.previous == tokens.previous[third[0]]))
+    total = chances[np.unique(cell[ends])].sum()
+    assert len(np.unique(cell[ends])) == len(known) + 2 and total == pytest.approx(1)
+
+
+def test_every_token_is_counted_and_scored(spark):
+    rows = [(i, t, None, "") for i, t in enumerate(["one Two two", "TWO three\tone", None, "", "four one one"])] + [(None, "one", None, "")]
+    out = {r["doc_id"]: r for r in pitman_yor.score_documents(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") == 4).collect()}
+    count = Counter("one two two E two three one E E E one E".split())
+    size = math.log10(sum(count.values()) + 0.5 * (len(count) + 1))
+    for i, text in {0: "one two two E", 1: "two three one E", 2: "E", 3: "E", 4: "four one one E", None: "one E"}.items():
+        tokens, r = text.split(), out[i]
+        assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (i == 4, len(tokens), sum(t in count for t in tokens), 12)
+        assert r["base_score"] == pytest.approx(sum(math.log10(count[t] + 0.5) - size for t in tokens)) and r["score"] < 0
+
+
+def test_buckets_and_split_words_keep_every_token(spark, monkeypatch):
+    rows = [(i, "so " + " so ".join(words(i, 150)), None, "") for i in range(40)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    whole = pitman_yor.score_documents(docs, F.col("doc_id") % 5 == 1).toPandas().set_index("doc_id").sort_index()
+    monkeypatch.setattr(pitman_yor, "BUCKET_TOKENS", 2000)
+    monkeypatch.setattr(pitman_yor, "COMMON", 250)
+    dealt = pitman_yor.score_documents(docs.repartition(5), F.col("doc_id") % 5 == 1).toPandas().set_index("doc_id").sort_index()
+    same = ["held_out", "n_tokens", "n_known", "train_tokens"]
+    assert dealt[same].equals(whole[same]) and np.allclose(dealt["base_score"], whole["base_score"])
+    assert np.allclose(dealt["score"], whole["score"], rtol=0.1)
 
 
 @pytest.mark.parametrize("run", [
