@@ -68,6 +68,18 @@ def test_dense_fingerprint_group_is_joined(spark):
     assert reached == set(map(int, values))
 
 
+def test_crowded_fingerprints_are_joined_as_all_pairs_would():
+    rng = np.random.default_rng(5)
+    far = rng.integers(0, 2**32, 1500, dtype=np.uint64)
+    near = far[:600] ^ (np.uint64(1) << rng.integers(0, 32, 600, dtype=np.uint64)) ^ (np.uint64(1) << rng.integers(0, 32, 600, dtype=np.uint64))
+    dense = np.unique(np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 32, (3, 900), dtype=np.uint64)))
+    bits = np.unique(np.concatenate([far, near, dense]))
+    groups = []
+    for links in (simhash.join_crowd(bits, 3), simhash.join_near(bits, 3)):
+        groups.append(simhash.merged(np.arange(len(bits)), *np.searchsorted(bits, links)))
+    assert (groups[0] == groups[1]).all() and 600 < (groups[0] != np.arange(len(bits))).sum() < len(bits) - 600
+
+
 def test_personal_data_spans_and_repeated_mentions(spark):
     # Addresses and numbers made up for the test.
     text = "Ask a.b@mail.example or +1 (743) 555-3824, 10.0.0.256 or 10.0.0.1; later (743) 555-3824."
@@ -194,8 +206,8 @@ def test_chances_after_a_word_pair_sum_to_one():
     batch = pa.record_batch({"doc_id": pa.array(range(len(texts))), "text": pa.array([t.encode() for t in texts]), "held_out": pa.array(held)})
     tokens, = pitman_yor.tokens_of(batch)
     learnt = np.unique(tokens.word[tokens.learnt[tokens.doc]])
-    tables = np.isin(np.arange(len(tokens.words)), learnt) * 3.0
-    cell, chances, _ = pitman_yor.sample(tokens, pitman_yor.root_chance(tables, tables.sum(), len(learnt), 0.5))
+    root = np.where(np.isin(np.arange(len(tokens.words)), learnt), 0.9 / len(learnt), 0.1)
+    cell, chances = pitman_yor.sample(tokens, root)
     third = np.flatnonzero(np.diff(tokens.doc, prepend=-1))[5:] + 2
     ends = np.flatnonzero((tokens.before == tokens.before[third[0]]) & (tokens.previous == tokens.previous[third[0]]))
     total = chances[np.unique(cell[ends])].sum()
