@@ -6,13 +6,14 @@ are near-duplicates.  To find them, the 64 bits are cut into so few segments
 that at least one segment of such a pair differs by one bit at most.  Each
 segment is indexed once per bit with that bit masked out: two segments within
 one bit of each other then agree on a masked variant, and an equality shuffle
-brings them together for verification.
+brings them together for verification.  Where very many share a variant, they
+are split again by what the rest of their bits has in common.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from contrail.llm.shared import connected_components, store, whole_groups
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
+CROWD = 1024  # fingerprints of a variant that are compared without splitting them again
+PAIRS = 32  # fingerprints compared pair by pair
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -82,7 +85,7 @@ def near_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
             two = starts[sizes == 2]
             two = two[np.bitwise_count(bits[two] ^ bits[two + 1]) <= max_bits]
             found = [np.stack([bits[two], bits[two + 1]])]
-            found += [join_near(bits[s:s + n], max_bits) for s, n in zip(starts[sizes > 2], sizes[sizes > 2])]
+            found += [join_crowd(bits[s:s + n], max_bits) for s, n in zip(starts[sizes > 2], sizes[sizes > 2])]
             a, b = np.concatenate(found, axis=1).view(np.int64)
             yield pd.DataFrame({"a": a, "b": b})
 
@@ -110,6 +113,48 @@ def join_near(bits: np.ndarray, max_bits: int) -> np.ndarray:
     return np.stack([bits[moved], bits[label[moved]]])
 
 
+def merged(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label``, the least member of each one's group, after joining the groups of ``a`` and ``b``."""
+    while True:
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        if (low == high).all():
+            return label
+        np.minimum.at(label, high, low)
+        while (label[label] != label).any():
+            label = label[label]
+
+
+def join_crowd(bits: np.ndarray, max_bits: int) -> np.ndarray:
+    """The links of ``join_near`` for groups of any size.
+
+    The bits in which the group varies are cut into twice ``max_bits`` pieces.
+    Two near values agree on half of the pieces at least, so for each choice of
+    that many pieces only values that agree on them are compared.
+    """
+    if len(bits) <= CROWD or not max_bits:
+        return join_near(bits, max_bits)
+    varying = np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(bits ^ bits[0], keepdims=True).view(np.uint8), bitorder="little"))
+    label = np.arange(len(bits))
+    for pieces in combinations(np.array_split(varying, 2 * max_bits), max_bits):
+        key = bits & np.uint64(sum(1 << int(i) for piece in pieces for i in piece))
+        order = np.argsort(key)
+        key, here = key[order], bits[order]
+        starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        sizes = np.diff(np.r_[starts, len(bits)])
+        few = np.repeat(sizes <= PAIRS, sizes)
+        for gap in range(1, min(PAIRS, sizes.max())):
+            at = np.flatnonzero(few[gap:] & (key[gap:] == key[:-gap]) & (np.bitwise_count(here[gap:] ^ here[:-gap]) <= max_bits))
+            label = merged(label, order[at], order[at + gap])
+        for start, size in zip(starts[sizes > PAIRS], sizes[sizes > PAIRS]):
+            members = order[start:start + size]
+            if (label[members] == label[members[0]]).all():
+                continue
+            by_value = members[np.argsort(bits[members])]
+            label = merged(label, *(by_value[np.searchsorted(bits[by_value], x)] for x in join_near(bits[members], max_bits)))
+    moved = label != np.arange(len(bits))
+    return np.stack([bits[moved], bits[label[moved]]])
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits), ``component_id`` for every row of ``docs``.
 
