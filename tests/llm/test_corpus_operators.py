@@ -231,6 +231,7 @@ def test_buckets_and_split_words_keep_every_token(spark, monkeypatch):
     whole = pitman_yor.score_documents(docs, F.col("doc_id") % 5 == 1).toPandas().set_index("doc_id").sort_index()
     monkeypatch.setattr(pitman_yor, "BUCKET_TOKENS", 2000)
     monkeypatch.setattr(pitman_yor, "COMMON", 250)
+    monkeypatch.setattr(pitman_yor, "FREQUENT", 100)
     dealt = pitman_yor.score_documents(docs.repartition(5), F.col("doc_id") % 5 == 1).toPandas().set_index("doc_id").sort_index()
     same = ["held_out", "n_tokens", "n_known", "train_tokens"]
     assert dealt[same].equals(whole[same]) and np.allclose(dealt["base_score"], whole["base_score"])
