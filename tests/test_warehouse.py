@@ -118,3 +118,11 @@ def test_append_job_counts_equal_full_build(spark):
     appended = {r["table_name"]: r["row_count"] for r in jobs.append_year_to_warehouse(spark, src).collect()}
     full = {r["table_name"]: r["row_count"] for r in jobs.build_warehouse(spark, src).collect()}
     assert appended == full
+
+
+def test_facts_of_a_month_are_stored_together_in_even_parts(spark):
+    days = [f"20{y}-{m:02}-15" for y in (20, 21) for m in range(1, 13)]
+    flights = spark.range(0, 24_000, 1, 6).select(F.element_at(F.array(*map(F.lit, days)), (F.col("id") % 24 + 1).cast("int")).alias("FlightDate"), "id")
+    placed = warehouse.by_month(flights).withColumn("task", F.spark_partition_id())
+    assert placed.count() == 24_000 and placed.columns == ["FlightDate", "id", "task"]
+    assert placed.groupBy("FlightDate").agg(F.countDistinct("task").alias("tasks")).filter("tasks > 1").count() == 0
