@@ -31,3 +31,11 @@ def test_export_job_counts_rows(spark):
 
     n = jobs.export_table_csv(spark, data_dir("sf0.001")).collect()[0]["row_count"]
     assert n == jobs.flight_records(spark, data_dir("sf0.001")).count()
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark):
+    path = f"{shared_dir(spark)}/csv-{uuid.uuid4().hex[:8]}"
+    rows = spark.range(0, 1000, 1, 1)
+    write_csv(rows, path, rows_per_file=300)
+    back = read_csv(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 4 and sorted(r["id"] for r in back.collect()) == list(range(1000))
