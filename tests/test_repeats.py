@@ -33,3 +33,14 @@ def test_unique_records_are_not_shuffled(spark, tmp_path):
     once = plan.split("Union")[1].split("HashAggregate(keys=[id")[0]
     assert numbered.count() == 5001 and numbered.filter(F.col("copy") == 2).count() == 1
     assert "hashpartitioning(id" not in once
+
+
+def test_few_rows_without_repeats_are_set_apart(spark):
+    """Only rows whose key occurs again, or in the other table, go on to be compared whole."""
+    rows = spark.range(2000).selectExpr("if(id < 1990, id, id - 1990) AS k", "if(id % 7 = 0, null, 'a') AS t", "id AS value")
+    once, again = repeats.split_repeated(rows, ["k"], repeats.hash_counts(rows, ["k"]))
+    assert once.count() + again.count() == 2000
+    assert {r["k"] for r in again.collect()} >= set(range(10)) and again.count() < 40
+    others = spark.range(5).selectExpr("id AS k", "if(id % 7 = 0, null, 'a') AS t")
+    found = repeats.possible_matches(rows, others, ["k", "t"])
+    assert {r["value"] for r in found.collect()} >= set(range(5)) and found.count() < 40
