@@ -112,6 +112,10 @@ def test_early_stopping_uses_fewer_rounds(spark):
         prepared.release()
 
 
+def test_forest_does_not_walk_its_trees_again_in_each_pass(spark):
+    assert ml.random_forest().getCacheNodeIds()
+
+
 def _majority(spark, feature_set):
     rows = fx.assign_split(fx.delay_feature_table(jobs.warehouse_for(spark, data_dir("sf0.001")), feature_set)).filter("split = 'train'")
     share = rows.agg(F.avg(fx.LABEL)).first()[0]
