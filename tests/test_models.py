@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -116,6 +116,16 @@ def test_forest_does_not_walk_its_trees_again_in_each_pass(spark):
     assert ml.random_forest().getCacheNodeIds()
 
 
+def test_rows_too_many_for_one_task_are_spread_evenly(spark):
+    rows = spark.range(0, 8000, 1, 1).selectExpr("cast(id as string) AS flight_id", "double(id) AS a", "double(id % 7) AS b")
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    assert ml.spread(data, 8000).rdd.getNumPartitions() == 1
+    parts = ml.spread(data, 8000, task_bytes=16 * 1000).rdd.glom().map(lambda part: [r["flight_id"] for r in part]).collect()
+    assert len(parts) >= 8 and len(parts) % spark.sparkContext.defaultParallelism == 0
+    assert max(map(len, parts)) < 1.3 * 8000 / len(parts) and all(p == sorted(p) for p in parts)
+    assert sorted(i for p in parts for i in p) == sorted(map(str, range(8000)))
+
+
 def _majority(spark, feature_set):
     rows = fx.assign_split(fx.delay_feature_table(jobs.warehouse_for(spark, data_dir("sf0.001")), feature_set)).filter("split = 'train'")
     share = rows.agg(F.avg(fx.LABEL)).first()[0]
