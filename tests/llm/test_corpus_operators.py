@@ -238,6 +238,19 @@ def test_buckets_and_split_words_keep_every_token(spark, monkeypatch):
     assert np.allclose(dealt["score"], whole["score"], rtol=0.1)
 
 
+def test_a_bucket_hands_on_as_many_rows_however_many_documents_it_has():
+    n = 5000
+    batch = pa.record_batch({"doc_id": pa.array(range(n)), "text": pa.array([b"one two"] * n), "held_out": pa.array([i % 5 == 1 for i in range(n)])})
+    tokens, = pitman_yor.tokens_of(batch)
+    none = np.zeros(0, np.uint64)
+    buckets = pitman_yor.Buckets(1, none, none, tokens.words, np.full(len(tokens.words), 0.2), np.full(len(tokens.words), 4000))
+    block = {"n": len(tokens.word), **buckets.pack(tokens, buckets.ranks(tokens.words), np.arange(len(tokens.word)))}
+    found = pitman_yor.score_bucket(buckets, pa.Table.from_pylist([block]), pa.table({"word": pa.array([], pa.int64())}))
+    assert found.num_rows <= pitman_yor.PARTS
+    out, = pitman_yor.add_up(iter(found.to_batches() * 2))  # as if two buckets held the same
+    assert out["doc_id"].to_pylist() == list(range(n)) and set(out["n_tokens"].to_pylist()) == {6}
+
+
 @pytest.mark.parametrize("run", [
     line_cleaning.clean_lines, simhash.simhash_groups, personal_data.find_personal_data, mixing.mix_sources,
     suffixes.repeated_passages, chaining.fuzzy_passages, lambda d: pitman_yor.score_documents(d, F.lit(False)),
